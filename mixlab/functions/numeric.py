@@ -37,8 +37,8 @@ def safe_ratio(num, den) -> Column:
 
 def parse_number(text) -> Column:
     """Text to double when it is a plain decimal number after trimming, else NULL."""
-    t = F.trim(col_of(text), " \t\n\r\f\u000b")
-    return F.when(t.rlike(NUMBER_PATTERN), F.try_cast(t, "double"))
+    t = F.regexp_replace(col_of(text), r"(?U)^\s+|\s+$", "")
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
 def is_missing(c) -> Column:
