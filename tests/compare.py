@@ -1,5 +1,6 @@
 """Compare a Spark result with DuckDB reference SQL over the same Parquet tables."""
 
+import datetime as dt
 import math
 import os
 from pathlib import Path
@@ -24,6 +25,8 @@ def duckdb_rows(folder: str, sql: str):
 def norm(v, digits=6):
     if v is None:
         return None
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
