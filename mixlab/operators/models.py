@@ -13,7 +13,7 @@ from pyspark import keyword_only
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.param.shared import HasInputCols, Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -138,8 +138,12 @@ def ridge_reg_param(alpha: float, n: int, label_std: float) -> float:
 
 
 def lasso_reg_param(alpha: float, label_std: float) -> float:
-    """Spark's regParam for RSS / (2n) + alpha * |w|_1 (label scaled by its std internally)."""
-    return alpha / label_std
+    """Spark's regParam for RSS / (2n) + alpha * |w|_1 on standardised features.
+
+    With ``standardization=False`` the L1 path (OWL-QN) minimises exactly this
+    objective, so the setting is alpha itself; ``label_std`` is not needed.
+    """
+    return alpha
 
 
 def label_stats(df: DataFrame, label: str = profile.LABEL):
