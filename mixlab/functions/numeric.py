@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 # A plain decimal number: optional sign, digits with an optional fraction (or a
 # leading point), optional exponent. Anything else is not a number.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# The same, with surrounding white space allowed (the cast ignores it).
+PADDED_NUMBER_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 INF = float("inf")
 
@@ -37,8 +39,8 @@ def safe_ratio(num, den) -> Column:
 
 def parse_number(text) -> Column:
     """Text to double when it is a plain decimal number after trimming, else NULL."""
-    t = F.regexp_replace(col_of(text), r"(?U)^\s+|\s+$", "")
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+    t = col_of(text)
+    return F.when(t.rlike(PADDED_NUMBER_PATTERN), F.trim(t).try_cast("double"))
 
 
 def is_missing(c) -> Column:

@@ -196,11 +196,15 @@ def density_curve(df: DataFrame, columns=None, points: int = 200) -> DataFrame:
     """
     spark = df.sparkSession
     columns = columns or profile.PROFILE
-    stats = _column_stats(df, columns)
+    v = F.col("v")
+    basic = long_values(df, columns).groupBy("column_name").agg(
+        F.count(v).alias("n"), F.min(v).alias("min"), F.max(v).alias("max"), F.stddev_samp(v).alias("std")
+    ).collect()
+    stats = {r["column_name"]: r.asDict() for r in basic}
     params = []
     for c in columns:
-        s = stats[c]
-        if s["n"] < 2 or not s["std"]:
+        s = stats.get(c)
+        if s is None or s["n"] < 2 or not s["std"]:
             continue
         b = s["std"] * s["n"] ** (-0.2)
         params.append((c, s["n"], b, s["min"] - 3 * b, s["max"] + 3 * b))
@@ -219,50 +223,92 @@ def density_curve(df: DataFrame, columns=None, points: int = 200) -> DataFrame:
     joined = values.join(F.broadcast(pdf), "column_name")
     step = (F.col("g_hi") - F.col("g_lo")) / F.lit(points - 1)
     grid_x = F.when(F.col("p") == points - 1, F.col("g_hi")).otherwise(F.col("g_lo") + F.col("p").cast("double") * step)
+    # Kernel terms beyond 39 bandwidths underflow to exactly 0.0, so each value
+    # only visits the grid points within that reach.
+    reach = F.lit(39.0) * F.col("b")
+    first = F.greatest(F.ceil((F.col("v") - reach - F.col("g_lo")) / step), F.lit(0)).cast("int")
+    last = F.least(F.floor((F.col("v") + reach - F.col("g_lo")) / step), F.lit(points - 1)).cast("int")
     expanded = joined.select(
-        "column_name", "w", "v", "b", "n", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("p"), "g_lo", "g_hi"
-    ).withColumn("x", grid_x)
+        "column_name", "w", "v", "b", "g_lo", "g_hi", F.explode(F.sequence(first, F.greatest(first, last))).alias("p")
+    ).filter(F.col("p") <= F.lit(points - 1))
+    expanded = expanded.withColumn("x", grid_x)
     kernel = F.col("w") * F.exp(-F.pow(F.col("x") - F.col("v"), 2) / (2 * F.col("b") * F.col("b")))
-    summed = expanded.groupBy("column_name", "p", "x", "n", "b").agg(F.sum(kernel).alias("k"))
-    return summed.select(
+    summed = expanded.groupBy("column_name", "p").agg(F.sum(kernel).alias("k"))
+    grid = pdf.select("column_name", "n", "b", "g_lo", "g_hi", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("p"))
+    full = grid.join(summed, ["column_name", "p"], "left").withColumn("x", grid_x)
+    return full.select(
         "column_name",
         (F.col("p") + 1).cast("int").alias("point_no"),
         "x",
-        (F.col("k") / (F.col("n") * F.col("b") * F.lit(math.sqrt(2 * math.pi)))).alias("density"),
+        (F.coalesce(F.col("k"), F.lit(0.0)) / (F.col("n") * F.col("b") * F.lit(math.sqrt(2 * math.pi)))).alias("density"),
     )
 
 
+def pattern_moments(df: DataFrame, columns: List[str]):
+    """Moment sums per missing-value pattern, in one aggregation.
+
+    Rows are grouped by which columns are present (a bit mask); per pattern the
+    count, the sums and all pairwise product sums of mean-shifted values are
+    aggregated with partial aggregation. There are at most 2^k patterns and in
+    practice a handful, so the result is tiny; pairwise-complete moments of any
+    column pair are sums over the patterns holding both columns.
+    """
+    shift_row = df.agg(*[F.avg(null_nan(c)).alias(c) for c in columns]).collect()[0]
+    shift = {c: (shift_row[c] or 0.0) for c in columns}
+    vals = {c: null_nan(c) - F.lit(shift[c]) for c in columns}
+    mask = F.lit(0)
+    for i, c in enumerate(columns):
+        mask = mask + F.when(null_nan(c).isNotNull(), F.lit(1 << i)).otherwise(F.lit(0))
+    z = {c: F.coalesce(vals[c], F.lit(0.0)) for c in columns}
+    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs += [F.sum(z[c]).alias(f"s{i}") for i, c in enumerate(columns)]
+    for i, a in enumerate(columns):
+        for j in range(i, len(columns)):
+            aggs.append(F.sum(z[a] * z[columns[j]]).alias(f"p{i}_{j}"))
+    rows = df.groupBy(mask.alias("mask")).agg(*aggs).collect()
+    return rows
+
+
+def pairwise_correlations(rows, columns):
+    """n and r for every ordered column pair from pattern moment rows."""
+    k = len(columns)
+    out = {}
+    for i in range(k):
+        for j in range(k):
+            lo, hi = min(i, j), max(i, j)
+            n = sa = sb = saa = sbb = sab = 0.0
+            bits = (1 << i) | (1 << j)
+            for r in rows:
+                if r["mask"] & bits != bits:
+                    continue
+                n += r["n"]
+                sa += r[f"s{i}"]
+                sb += r[f"s{j}"]
+                saa += r[f"p{i}_{i}"]
+                sbb += r[f"p{j}_{j}"]
+                sab += r[f"p{lo}_{hi}"]
+            r_ab = None
+            if n >= 2:
+                cxx = saa - sa * sa / n
+                cyy = sbb - sb * sb / n
+                cxy = sab - sa * sb / n
+                if cxx > 0 and cyy > 0:
+                    r_ab = max(-1.0, min(1.0, cxy / math.sqrt(cxx * cyy)))
+            out[(columns[i], columns[j])] = (int(n), r_ab)
+    return out
+
+
 def correlation_matrix(df: DataFrame, columns=None) -> DataFrame:
     """Pearson r for every ordered pair, over rows where both values exist.
 
-    Each row emits one (pair, x, y) entry per unordered pair; co-moments are
-    aggregated per pair with partial aggregation, so only one row per pair and
-    partition is shuffled. r is NULL with fewer than 2 pairs or a constant column.
+    One pass aggregates moment sums per missing-value pattern (see
+    ``pattern_moments``); r is NULL with fewer than 2 pairs or a constant column.
     """
+    spark = df.sparkSession
     columns = columns or profile.PROFILE
-    entries = []
-    for i, a in enumerate(columns):
-        for j in range(i, len(columns)):
-            entries.append(
-                F.struct(F.lit(a).alias("a"), F.lit(columns[j]).alias("b"), null_nan(a).alias("y"), null_nan(columns[j]).alias("x"))
-            )
-    moments = (
-        df.select(F.inline(F.array(*entries)))
-        .groupBy("a", "b")
-        .agg(
-            F.regr_count("y", "x").alias("n"),
-            F.regr_sxy("y", "x").alias("sxy"),
-            F.regr_sxx("y", "x").alias("sxx"),
-            F.regr_syy("y", "x").alias("syy"),
-        )
-    )
-    den = F.sqrt(F.col("sxx") * F.col("syy"))
-    r = F.when((F.col("n") >= 2) & (den > 0), F.col("sxy") / den)
-    pairs = moments.select("a", "b", r.alias("r"), F.col("n").cast("long").alias("n_pairs"))
-    mirrored = pairs.filter(F.col("a") != F.col("b")).select(
-        F.col("b").alias("a"), F.col("a").alias("b"), "r", "n_pairs"
-    )
-    return pairs.unionByName(mirrored).select(F.col("a").alias("col_a"), F.col("b").alias("col_b"), "r", "n_pairs")
+    pairs = pairwise_correlations(pattern_moments(df, columns), columns)
+    rows = [(a, b, r, n) for (a, b), (n, r) in pairs.items()]
+    return spark.createDataFrame(rows, "col_a string, col_b string, r double, n_pairs bigint")
 
 
 def rank_target_correlations(corr: DataFrame, target: str = profile.LABEL) -> DataFrame:

@@ -6,8 +6,21 @@ from mixlab import profile
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read table ``name`` stored as ``<data_dir>/<name>.parquet``.
+
+    A table stored as fewer splits than the cluster has cores (one small file
+    with one row group) is spread round-robin so the per-row work after the
+    scan uses every core; a large table read as many splits is left as is.
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def mix_tests(spark: SparkSession, data_dir: str) -> DataFrame:
