@@ -2,10 +2,11 @@
 
 Scale notes
 -----------
-* De-duplication is one hash aggregation on the measurement key with a
-  ``min_by`` per key. Partial aggregation runs before the shuffle, so a key
-  holding a third of all rows (for instance an all-missing measurement) is
-  collapsed map-side and never lands whole in one task.
+* De-duplication is one aggregation on the measurement key with a ``min_by``
+  per key (sort-based, as its buffer holds the whole row). Partial aggregation
+  runs before the shuffle, so a key holding a third of all rows (for instance
+  an all-missing measurement) is collapsed map-side and never lands whole in
+  one task.
 * Quartiles are exact ``percentile`` aggregates (value -> count buffers with
   partial aggregation). Lab values have few distinct values, which bounds the
   buffers; ``approx_quartile_fences`` is the bounded-memory option.
@@ -110,7 +111,10 @@ def within(column: str, lo, hi) -> Column:
     if lo is None or hi is None:
         return F.lit(False)
     v = null_nan(column)
-    return F.coalesce((v >= F.lit(lo)) & (v <= F.lit(hi)), F.lit(False))
+    # The plain range test is implied by the NaN-safe one; it can be pushed
+    # into the Parquet scan to skip row groups by their min/max statistics.
+    plain = (F.col(column) >= F.lit(lo)) & (F.col(column) <= F.lit(hi))
+    return plain & F.coalesce((v >= F.lit(lo)) & (v <= F.lit(hi)), F.lit(False))
 
 
 def iqr_filter(df: DataFrame, column: str = "Cement", factor: float = profile.FENCE_FACTOR) -> DataFrame:

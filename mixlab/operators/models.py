@@ -236,6 +236,7 @@ def cross_validate(train: DataFrame, fam: Family, label: str = profile.LABEL, pa
         estimatorParamMaps=grid,
         evaluator=evaluator,
         foldCol="fold",
+        numFolds=profile.CV_FOLDS,
         parallelism=parallelism,
         seed=profile.SEED,
     )
