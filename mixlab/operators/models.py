@@ -119,13 +119,21 @@ def linear(label: str = profile.LABEL, reg: float = 0.0, l1: bool = False) -> Li
 
 
 def forest(label: str = profile.LABEL) -> RandomForestRegressor:
+    # Caching node ids avoids re-sending the growing deep trees on every pass.
     return RandomForestRegressor(
-        featuresCol=FEATURE_VECTOR, labelCol=label, predictionCol=PREDICTION, featureSubsetStrategy="all", seed=profile.SEED
+        featuresCol=FEATURE_VECTOR,
+        labelCol=label,
+        predictionCol=PREDICTION,
+        featureSubsetStrategy="all",
+        seed=profile.SEED,
+        cacheNodeIds=True,
     )
 
 
 def boosted(label: str = profile.LABEL) -> GBTRegressor:
-    return GBTRegressor(featuresCol=FEATURE_VECTOR, labelCol=label, predictionCol=PREDICTION, seed=profile.SEED, maxBins=64)
+    return GBTRegressor(
+        featuresCol=FEATURE_VECTOR, labelCol=label, predictionCol=PREDICTION, seed=profile.SEED, maxBins=64, cacheNodeIds=True
+    )
 
 
 def ridge_reg_param(alpha: float, n: int, label_std: float) -> float:

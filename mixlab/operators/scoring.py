@@ -170,3 +170,16 @@ def metric_drift(metrics: DataFrame, scores: DataFrame, model_name: str) -> Data
         over_cv.alias("rise_over_cv_pct"),
         F.coalesce((rise > profile.DRIFT_RMSE_RISE_PCT) | (drop > profile.DRIFT_R2_DROP), F.lit(False)).alias("drifted"),
     )
+
+
+def error_by_source(scored: DataFrame, y: str = profile.LABEL, q: str = "Predicted_Strength", key: str = "Source") -> DataFrame:
+    """Per lab: labelled rows, RMSE, MAE and mean residual (label - prediction), worst RMSE first.
+
+    One aggregation grouped by lab; partial aggregation keeps a lab holding a
+    large share of the rows from landing whole in one task.
+    """
+    e = F.col(y) - F.col(q)
+    agg = scored.groupBy(key).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(e * e).alias("__mse"), F.avg(F.abs(e)).alias("mae"), F.avg(e).alias("bias")
+    )
+    return agg.select(key, F.col("n").cast("long"), F.sqrt("__mse").alias("rmse"), "mae", "bias")

@@ -21,6 +21,7 @@ from mixlab.session import scratch_path
 from mixlab.sources.tables import mix_tests, model_scores
 
 _MODELS: Dict[tuple, PipelineModel] = {}
+_TUNED: Dict[tuple, models.TuningResult] = {}
 
 
 def engineered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +45,14 @@ def _model(spark, data_dir, model):
     return model
 
 
+def tuned(spark: SparkSession, data_dir: str, train: DataFrame, fam: models.Family) -> models.TuningResult:
+    """Cross-validated family on the training part, tuned once per session, folder and grid."""
+    key = (spark.sparkContext.applicationId, data_dir, fam.name, repr(fam.labels))
+    if key not in _TUNED:
+        _TUNED[key] = models.cross_validate(train, fam)
+    return _TUNED[key]
+
+
 def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = models.fold_column(models.split_parts(engineered(mix_tests(spark, data_dir))))
     return rows.persist(StorageLevel.MEMORY_AND_DISK)
@@ -98,7 +107,7 @@ def _tuned_test_predictions(spark, data_dir, name, grid=None) -> DataFrame:
     test = rows.filter(F.col("part") == "test")
     kwargs = {"forest_grid": grid} if name == "forest" else {"boosted_grid": grid}
     fam = models.family(name, **kwargs)
-    result = models.cross_validate(train, fam)
+    result = tuned(spark, data_dir, train, fam)
     return _fitted_values(result.model, test)
 
 
@@ -119,7 +128,7 @@ def grid_search_cv_job(spark: SparkSession, data_dir: str, forest_grid=None, boo
     out = []
     for name in ("linear", "forest", "boosted"):
         fam = models.family(name, forest_grid=forest_grid, boosted_grid=boosted_grid)
-        res = models.cross_validate(train, fam)
+        res = tuned(spark, data_dir, train, fam)
         for i, labels in enumerate(res.labels):
             out.append((name, labels, float(res.avg[i]), float(res.std[i]), i == res.best_index))
     return spark.createDataFrame(
@@ -143,7 +152,7 @@ def train_select(spark: SparkSession, data_dir: str, forest_grid=None, boosted_g
     results = []
     for name, model_name in (("linear", "linear"), ("forest", "forest"), ("boosted", "boosted")):
         fam = models.family(name, forest_grid=forest_grid, boosted_grid=boosted_grid)
-        res = models.cross_validate(train, fam)
+        res = tuned(spark, data_dir, train, fam)
         m = _test_metrics(res.model, test)
         results.append((model_name, m["rmse"], m["mae"], m["r2"], res.labels[res.best_index], res.model))
     best = min(range(len(results)), key=lambda i: (results[i][1], i))
@@ -184,7 +193,7 @@ def model_comparison_job(spark: SparkSession, data_dir: str, forest_grid=None, b
     for model_name, fam_name in names:
         fam = models.family(fam_name, forest_grid=forest_grid, boosted_grid=boosted_grid, n=n, label_std=s,
                             ridge_alphas=ridge_alphas, lasso_alphas=lasso_alphas)
-        res = models.cross_validate(train, fam)
+        res = tuned(spark, data_dir, train, fam)
         m = _test_metrics(res.model, test)
         cv_mean, cv_std = res.avg[res.best_index], res.std[res.best_index]
         alpha = float(res.labels[res.best_index]["alpha"]) if fam_name in ("ridge", "lasso") else None
@@ -298,3 +307,9 @@ def _with_warnings(scored: DataFrame) -> DataFrame:
 
     with_features = derive_absent_features(scored)
     return with_features.select(*scored.columns, audit_column(with_features.columns).alias("warnings"))
+
+
+def error_by_source_job(spark: SparkSession, data_dir: str, model=None) -> DataFrame:
+    """Model error per lab over labelled lab tests, to find labs the model serves badly."""
+    errors = scoring.row_errors(mix_tests(spark, data_dir), _model(spark, data_dir, model))
+    return scoring.error_by_source(errors)
