@@ -80,7 +80,7 @@ def pick_archive_member(landed: DataFrame, sources: DataFrame) -> DataFrame:
     ranked = F.transform(indexed, lambda e: F.struct(rank(e).alias("r"), e["i"].alias("i"), e["m"].alias("m"), regex_ok(e).alias("ok")))
     tables = F.filter(ranked, lambda e: e["r"].isNotNull() & e["ok"])
     best_table = F.array_min(F.transform(tables, lambda e: F.struct(e["r"].alias("r"), e["i"].alias("i"), e["m"].alias("m"))))
-    first_pdf = F.array_min(pdfs)
+    first_pdf = F.array_min(F.transform(pdfs, lambda e: F.struct(e["i"].alias("i"), e["m"].alias("m"))))
     chosen = F.when(F.col("layout") == "pdf", F.struct(first_pdf["m"].alias("m"), first_pdf["i"].alias("i"))).otherwise(
         F.struct(best_table["m"].alias("m"), best_table["i"].alias("i"))
     )
