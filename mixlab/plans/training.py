@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from mixlab import profile
 from mixlab.operators import clean, features, files, harmonize, reports
-from mixlab.operators.numbering import number_rows
 from mixlab.session import scratch_path
 from mixlab.sources import store
 from mixlab.sources.tables import lab_sources, landed_files, mix_tests, raw_records, sheet_cells
@@ -97,10 +96,13 @@ def ingest_report(spark: SparkSession, data_dir: str, out_dir: Optional[str] = N
     per_files = ok.groupBy("source_name").agg(
         F.count(F.lit(1)).alias("files"), F.count_if("ok").alias("ok_files")
     )
-    sheets = harmonised_sheets(spark, data_dir)
-    docs = harmonised_reports(spark, data_dir)
-    rows = sheets.select("Source").unionByName(docs.select("Source"))
-    rows.write.mode("overwrite").parquet(f"{base}/harmonised" if base else scratch_path(spark, "harmonised"))
+    sheets = harmonised_sheets(spark, data_dir).persist()
+    extracted = reports.extract_pdf_mixes(sheet_cells(spark, data_dir), landed).persist()
+    harmonised = sheets.unionByName(harmonize.harmonize_reports(extracted), allowMissingColumns=True)
+    harmonised.write.mode("overwrite").partitionBy("Source").parquet(
+        f"{base}/harmonised" if base else scratch_path(spark, "harmonised")
+    )
+    docs = extracted
     layout = sources.select("source_name", "layout")
     sheet_rows = sheets.groupBy(F.col("Source").alias("source_name")).agg(F.count(F.lit(1)).alias("sheet_rows"))
     doc_rows = docs.groupBy(F.col("Source").alias("source_name")).agg(F.count(F.lit(1)).alias("doc_rows"))
