@@ -195,7 +195,7 @@ def model_comparison_job(spark: SparkSession, data_dir: str, forest_grid=None, b
                             ridge_alphas=ridge_alphas, lasso_alphas=lasso_alphas)
         res = tuned(spark, data_dir, train, fam)
         m = _test_metrics(res.model, test)
-        cv_mean, cv_std = res.avg[res.best_index], res.std[res.best_index]
+        cv_mean, cv_std = float(res.avg[res.best_index]), float(res.std[res.best_index])
         alpha = float(res.labels[res.best_index]["alpha"]) if fam_name in ("ridge", "lasso") else None
         out.append((model_name, m["rmse"], m["mae"], m["r2"], cv_mean, cv_std, cv_mean - m["rmse"], alpha))
     board = spark.createDataFrame(
