@@ -15,7 +15,6 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -131,9 +130,7 @@ def forest(label: str = profile.LABEL) -> RandomForestRegressor:
 
 
 def boosted(label: str = profile.LABEL) -> GBTRegressor:
-    return GBTRegressor(
-        featuresCol=FEATURE_VECTOR, labelCol=label, predictionCol=PREDICTION, seed=profile.SEED, maxBins=64, cacheNodeIds=True
-    )
+    return GBTRegressor(featuresCol=FEATURE_VECTOR, labelCol=label, predictionCol=PREDICTION, seed=profile.SEED, maxBins=64)
 
 
 def ridge_reg_param(alpha: float, n: int, label_std: float) -> float:
@@ -232,24 +229,33 @@ class TuningResult:
 def cross_validate(train: DataFrame, fam: Family, label: str = profile.LABEL, parallelism: int = 4) -> TuningResult:
     """k-fold cross-validation over the family's grid; preprocessing is refitted inside each fold.
 
-    Folds come from the ``fold`` column, so they do not depend on partitioning.
-    The lowest mean fold RMSE wins (first in grid order on ties) and is refitted
-    on all of ``train``.
+    Every (fold, grid point) fit is an independent set of Spark jobs; they run
+    ``parallelism`` at a time from a thread pool, so a slow grid point does not
+    hold back the other folds. Folds come from the ``fold`` column, so they do
+    not depend on partitioning. The lowest mean fold RMSE wins (first in grid
+    order on ties) and is refitted on all of ``train``; the spread is the
+    population std of the fold RMSEs.
     """
+    import numpy as np
+    from concurrent.futures import ThreadPoolExecutor
+
     pipeline = model_pipeline(fam.regressor)
     evaluator = RegressionEvaluator(labelCol=label, predictionCol=PREDICTION, metricName="rmse")
-    grid = fam.grid if fam.grid != [{}] else ParamGridBuilder().build()
-    cv = CrossValidator(
-        estimator=pipeline,
-        estimatorParamMaps=grid,
-        evaluator=evaluator,
-        foldCol="fold",
-        numFolds=profile.CV_FOLDS,
-        parallelism=parallelism,
-        seed=profile.SEED,
-    )
-    model = cv.fit(train)
-    avg = list(model.avgMetrics)
-    std = list(model.stdMetrics)
+    grid = fam.grid if fam.grid else [{}]
+    folds = profile.CV_FOLDS
+
+    def run(task):
+        k, g = task
+        fitted = pipeline.copy(grid[g]).fit(train.filter(F.col("fold") != k))
+        return k, g, evaluator.evaluate(fitted.transform(train.filter(F.col("fold") == k)))
+
+    tasks = [(k, g) for g in range(len(grid)) for k in range(folds)]
+    scores = np.zeros((len(grid), folds))
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for k, g, rmse in pool.map(run, tasks):
+            scores[g, k] = rmse
+    avg = [float(x) for x in scores.mean(axis=1)]
+    std = [float(x) for x in scores.std(axis=1)]
     best = min(range(len(avg)), key=lambda i: (avg[i], i))
-    return TuningResult(fam.name, fam.labels, avg, std, best, model.bestModel)
+    model = pipeline.copy(grid[best]).fit(train)
+    return TuningResult(fam.name, fam.labels, avg, std, best, model)
