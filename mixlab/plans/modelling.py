@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from mixlab import profile
 from mixlab.operators import models, scoring
-from mixlab.operators.models import PREDICTION
 from mixlab.plans.lab_tests import engineered
 from mixlab.session import scratch_path
 from mixlab.sources.tables import mix_tests, model_scores

@@ -1,9 +1,7 @@
 """Hand-computed cases for thresholds, missing values and the order-dependent cleaning steps."""
 
-import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from mixlab.functions.numeric import parse_number
 from mixlab.functions.text import camel_case, header_key

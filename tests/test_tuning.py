@@ -1,7 +1,6 @@
 """Cross-validation and selection mechanics, with small grids so the suite stays quick."""
 
 import numpy as np
-import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
