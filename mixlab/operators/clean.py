@@ -292,9 +292,9 @@ def cleaning_funnel(df: DataFrame, order_col: str = "test_id", columns=None) ->
     spark = df.sparkSession
     columns = columns or MEASUREMENT_KEY
     n_in = df.count()
-    deduped = dedupe_keep_first(df, order_col)
-    flagged = fill_rca_zero(physical_constraints_flagged(deduped)).persist(StorageLevel.MEMORY_AND_DISK)
+    deduped = dedupe_keep_first(df, order_col).persist(StorageLevel.MEMORY_AND_DISK)
     n_dedup = deduped.count()
+    flagged = fill_rca_zero(physical_constraints_flagged(deduped)).persist(StorageLevel.MEMORY_AND_DISK)
     stats = flagged.agg(
         F.count(F.lit(1)).alias("n"), F.count_if("__changed").alias("changed"), F.count_if("__zeroed").alias("zeroed")
     ).collect()[0]
@@ -303,6 +303,7 @@ def cleaning_funnel(df: DataFrame, order_col: str = "test_id", columns=None) ->
     steps, keep = sequential_fences(base, columns, profile.FENCE_FACTOR)
     n_final = base.filter(keep).count()
     flagged.unpersist()
+    deduped.unpersist()
     rows = [
         (1, "duplicates", n_in - n_dedup, 0, n_dedup),
         (2, "constraints", n_dedup - n_cons, int(stats["changed"]), n_cons),

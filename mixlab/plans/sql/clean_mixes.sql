@@ -70,4 +70,4 @@ WITH m AS (
   SELECT s8.* FROM s8, (SELECT quantile_cont(Strength, 0.25) AS q1, quantile_cont(Strength, 0.75) AS q3 FROM s8) q
   WHERE Strength >= q1 - 3 * (q3 - q1) AND Strength <= q3 + 3 * (q3 - q1)
 )
-SELECT test_id, Source, Serial_No, Cement, Slag, FlyAsh, Water, Superplasticizer, CoarseAggregate, FineAggregate, Age, Strength, MK, TCM, Water_TCM_Ratio, VMA, RCA_20_Down, RCA_10_DOWN, recorded_at FROM s9
+SELECT test_id, Source, Serial_No, Cement, Slag, FlyAsh, Water, Superplasticizer, CoarseAggregate, FineAggregate, Age, Strength, MK, TCM, Water_TCM_Ratio, VMA, RCA_20_Down, RCA_10_DOWN, CAST(recorded_at AS TIMESTAMP) AS recorded_at FROM s9

@@ -139,3 +139,12 @@ def test_regression_metrics_hand_case(spark):
     assert r.mae == pytest.approx(0.666667, abs=1e-6)
     assert r.r2 == pytest.approx(-1.0)
     assert r.n_samples == 3
+
+
+def test_error_by_source_hand_case(spark):
+    df = spark.createDataFrame(
+        [("a", 10.0, 8.0), ("a", 10.0, 12.0), ("b", 5.0, 5.0)], "Source string, Strength double, Predicted_Strength double"
+    )
+    got = {r.Source: r for r in scoring.error_by_source(df).collect()}
+    assert got["a"].n == 2 and got["a"].rmse == pytest.approx(2.0) and got["a"].mae == pytest.approx(2.0)
+    assert got["a"].bias == pytest.approx(0.0) and got["b"].rmse == 0.0
