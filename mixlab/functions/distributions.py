@@ -2,7 +2,7 @@
 
 Both reduce to the regularised incomplete beta function, evaluated with a
 continued fraction (modified Lentz method). They are applied to a handful of
-statistics on the driver, never per data row.
+statistics on the Spark driver, never per data row.
 """
 
 import math

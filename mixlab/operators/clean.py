@@ -10,7 +10,7 @@ Scale notes
 * Quartiles are exact ``percentile`` aggregates (value -> count buffers with
   partial aggregation). Lab values have few distinct values, which bounds the
   buffers; ``approx_quartile_fences`` is the bounded-memory option.
-* Only fence constants (two numbers per column) reach the driver; rows never do.
+* Only fence constants (two numbers per column) reach the Spark driver; rows never do.
 """
 
 from dataclasses import dataclass

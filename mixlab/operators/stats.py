@@ -4,7 +4,7 @@ Per-column statistics read the table once in a long (column_name, value)
 layout and aggregate by column: partial aggregation leaves one row per column
 (or column pair) and partition before a tiny shuffle, and the generated code
 stays small however many columns are profiled. Only per-column constants
-reach the driver; per-row outputs (density grid, projections) stay distributed.
+reach the Spark driver; per-row outputs (density grid, projections) stay distributed.
 """
 
 import math
