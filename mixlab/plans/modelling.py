@@ -52,9 +52,26 @@ def tuned(spark: SparkSession, data_dir: str, train: DataFrame, fam: models.Fami
     return _TUNED[key]
 
 
+ROWS_PER_PARTITION = 200_000
+
+
 def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Engineered rows with train/test part and fold, persisted and sized for the tree learners.
+
+    Tree learners keep one split-statistics buffer per partition and pass, so
+    a small table is coalesced (no shuffle) to about one partition per
+    ``ROWS_PER_PARTITION`` rows; a large table keeps its parallelism.
+    """
     rows = models.fold_column(models.split_parts(engineered(mix_tests(spark, data_dir))))
-    return rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    n = rows.count()
+    wanted = max(1, -(-n // ROWS_PER_PARTITION))
+    if wanted < rows.rdd.getNumPartitions():
+        sized = rows.coalesce(wanted).persist(StorageLevel.MEMORY_AND_DISK)
+        sized.count()
+        rows.unpersist()
+        return sized
+    return rows
 
 
 def train_test_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
