@@ -102,7 +102,7 @@ def build_index(docs: DataFrame, directory: list[int], text_col: str, key_bytes:
 
 
 def exact_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bucket_texts: int = 20_000, key_bytes: int = KEY_BYTES
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", bucket_texts: int = 4_000, key_bytes: int = KEY_BYTES
 ) -> DataFrame:
     """One row per document: the row of its group that stays, the group's size, and the digest of its text.
 
@@ -113,7 +113,7 @@ def exact_duplicates(
         F.count("*").alias("group_size"), F.max(F.struct("n_chars", -F.col("doc_id"), "row")).alias("best")
     )
     # Prefixes enough for buckets of the wanted size, and some for uneven ones.
-    prefix_bits = min(48, max(4, (rows.count() // bucket_texts).bit_length() + 4))
+    prefix_bits = min(48, max(4, (rows.count() // bucket_texts).bit_length() + 2))
     hex_digits = -(-prefix_bits // 4)
     prefix = F.shiftright(F.conv(F.substring("text_sha256", 1, hex_digits), 16, 10).cast("long"), 4 * hex_digits - prefix_bits)
     texts_by_prefix = dict(groups.groupBy(prefix).count().toLocalIterator())
