@@ -20,30 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from mixlab.llm.hashing import parts
+
 SLOTS = 128
 EMPTY = 0xFFFF
 #: Texts of which a task remembers the fingerprints.
 RECENT = 16
-#: An odd multiplier, so that its powers have inverses modulo 2**64.
-BASE = 0x9E3779B97F4A7C15
-INVERSE = pow(BASE, -1, 1 << 64)
-
-
-class Powers:
-    """Powers of the base and of its inverse, extended as longer texts come."""
-
-    def __init__(self) -> None:
-        self.up = self.down = np.ones(1, np.uint64)
-
-    def reach(self, n: int) -> None:
-        if n >= len(self.up):
-            self.up, self.down = (np.full(2 * n + 1024, base, np.uint64) for base in (BASE, INVERSE))
-            self.up[0] = self.down[0] = 1
-            self.up, self.down = np.cumprod(self.up), np.cumprod(self.down)
-
-
-POWERS = Powers()
-
 
 def phrase_ends(text: str) -> list[int]:
     """Where the phrases of the text end: each is the shortest that no earlier phrase equals."""
@@ -63,23 +45,13 @@ def phrase_ends(text: str) -> list[int]:
     return ends
 
 
-def mixed(x: np.ndarray) -> np.ndarray:
-    """Bits of 64-bit integers spread over the whole word."""
-    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
-    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
-    return x ^ (x >> np.uint64(33))
-
-
 def fingerprint(text: str) -> str:
     """The fingerprint of a text as hexadecimal digits."""
     slots = np.full(SLOTS, EMPTY, np.uint64)
     if text:
-        POWERS.reach(len(text))
-        points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) + np.uint64(1)
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(points * POWERS.up[: len(points)], dtype=np.uint64)])
+        points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
         ends = np.array(phrase_ends(text))
-        starts = np.concatenate([[0], ends[:-1]])
-        hashes = mixed((sums[ends] - sums[starts]) * POWERS.down[starts])
+        hashes = parts(points, np.concatenate([[0], ends[:-1]]), ends)
         # Written in falling order, so the smallest hash of a slot stays.
         order = np.argsort(hashes)[::-1]
         slots[(hashes[order] % np.uint64(SLOTS)).astype(np.int64)] = (hashes[order] >> np.uint64(8)) % np.uint64(EMPTY)

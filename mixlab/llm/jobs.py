@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from mixlab.llm import toxicity
 from mixlab.llm.exact_dedup import exact_duplicates
+from mixlab.llm.near_dedup import near_duplicates
 from mixlab.llm.packing import pack_sequences
 from mixlab.llm.secret_scan import find_secrets, listed
 from mixlab.llm.tables import read
@@ -60,3 +61,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         listed(F.col("spans")).alias("spans"),
         number(lambda s: s["live"]).alias("n_live"),
     )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their pairs of words, and the one of each that stays."""
+    return near_duplicates(read(spark, data_dir, "documents"), words_in_run=2)
