@@ -24,7 +24,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixlab.llm.batches import map_rows
@@ -35,7 +35,7 @@ from mixlab.llm.tables import stored
 BANDS, BAND_REGISTERS = 60, 7
 REGISTERS = BANDS * BAND_REGISTERS
 MANTISSA_BITS = 10
-#: Registers kept for the estimate, and how far it may lie below the true similarity (over five deviations).
+#: Registers for the estimate, and how far it may lie below the true similarity (over five deviations).
 ESTIMATING = 140
 MARGIN = 0.18
 #: The share of registers of equally large unrelated sets that agree, times 2 ** MANTISSA_BITS.
@@ -68,12 +68,13 @@ def shingle_sets(texts: list[str], words_in_run: int) -> list[np.ndarray]:
     return sets
 
 
-def registers(shingles: np.ndarray) -> np.ndarray:
-    """The compressed smallest value of each hash function over the set."""
+def registers(shingles: np.ndarray, number: int = REGISTERS) -> np.ndarray:
+    """The compressed smallest value of the first hash functions over the set."""
     low = shingles.astype(np.uint32)
-    least = np.full(REGISTERS, 0xFFFFFFFF, np.uint32)
+    least = np.full(number, 0xFFFFFFFF, np.uint32)
     for at in range(0, len(low), SHINGLES_AT_ONCE):
-        np.minimum(least, (low[at : at + SHINGLES_AT_ONCE, None] * MULTIPLIERS + OFFSETS).min(0), out=least)
+        values = low[at : at + SHINGLES_AT_ONCE, None] * MULTIPLIERS[:number] + OFFSETS[:number]
+        np.minimum(least, values.min(0), out=least)
     length = np.frexp(least.astype(np.float64))[1].astype(np.uint64)  # without leading zeros
     mantissa = (least.astype(np.uint64) << (np.uint64(33) - length)) >> np.uint64(32 - MANTISSA_BITS)
     return ((np.uint64(32) - length) << np.uint64(MANTISSA_BITS) | mantissa & np.uint64((1 << MANTISSA_BITS) - 1)).astype(np.uint16)
@@ -103,8 +104,7 @@ def links_within(ids: list[int], groups: list[int], kept: np.ndarray, sets: list
     links = []
     for i in range(len(ids) - 1):
         others = np.flatnonzero(group[i + 1 :] != group[i]) + i + 1
-        fits = (100 * np.minimum(sizes[others], sizes[i]) >= percent * np.maximum(sizes[others], sizes[i]))
-        others = others[fits]
+        others = others[100 * np.minimum(sizes[others], sizes[i]) >= percent * np.maximum(sizes[others], sizes[i])]
         others = others[estimate(kept[others], kept[i], sizes[others], sizes[i]) >= percent / 100 - MARGIN]
         if not len(others):
             continue
@@ -120,25 +120,27 @@ def links_within(ids: list[int], groups: list[int], kept: np.ndarray, sets: list
     return links
 
 
-def confirmed(blocks: DataFrame, percent: int) -> DataFrame:
-    """Links (u, v) among the sets of each block of ``blocks`` (bucket, block, node, root, registers, shingles)."""
+def confirmed(blocks: DataFrame, words_in_run: int, percent: int) -> DataFrame:
+    """Links (u, v) among the texts of each block of ``blocks`` (bucket, block, node, root, text)."""
 
     def step(batches: Iterator[list[list]]) -> Iterator[list[tuple]]:
-        current, rows = None, []
+        current, members = None, {}
 
         def close() -> list[tuple]:
-            if len(rows) < 2:
+            if len(members) < 2:
                 return []
-            ids, groups, kept, sets = zip(*rows)
-            return links_within(ids, groups, np.stack([np.frombuffer(k, np.uint16) for k in kept]), [np.frombuffer(s, np.uint64) for s in sets], percent)
+            roots, sets = zip(*members.values())
+            kept = np.stack([registers(s, ESTIMATING) for s in sets])
+            return links_within(list(members), roots, kept, sets, percent)
 
         for batch in batches:
             out = []
-            for bucket, block, *row in zip(*batch):
+            for bucket, block, node, root, text in zip(*batch):
                 if (bucket, block) != current:
                     out += close()
-                    current, rows = (bucket, block), []
-                rows.append(row)
+                    current, members = (bucket, block), {}
+                if node not in members:
+                    members[node] = root, shingle_sets([text], words_in_run)[0]
             yield out
         yield close()
 
@@ -146,22 +148,25 @@ def confirmed(blocks: DataFrame, percent: int) -> DataFrame:
     return map_rows(dealt, step, "u long, v long")
 
 
-def signatures(docs: DataFrame, id_col: str, text_col: str, words_in_run: int) -> DataFrame:
-    """Each document's set, a digest of it, its registers and its band keys."""
+def named_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Rows with a key that is the same for equal rows only."""
+    doc_id, text = F.col(id_col).cast("long"), F.coalesce(text_col, F.lit(""))
+    return docs.select(F.xxhash64(F.struct(doc_id), F.struct(text)).alias("node"), doc_id.alias("doc_id"), text.alias("text"))
+
+
+def signatures(named: DataFrame, words_in_run: int) -> DataFrame:
+    """The size of each document's set, a digest of it, and its band keys."""
 
     def step(batches: Iterator[list[list]]) -> Iterator[list[tuple]]:
-        for ids, texts in batches:
+        for nodes, ids, texts in batches:
             for at in range(0, len(ids), TEXTS_AT_ONCE):
-                rows = []
-                for doc_id, shingles in zip(ids[at:], shingle_sets(texts[at : at + TEXTS_AT_ONCE], words_in_run)):
-                    kept = registers(shingles)
-                    data = shingles.tobytes()
-                    digest = hashlib.blake2b(data, digest_size=16).digest()
-                    rows.append((doc_id, len(shingles), digest, kept[:ESTIMATING].tobytes(), data, band_keys(kept).tolist()))
-                yield rows
+                sets = shingle_sets(texts[at : at + TEXTS_AT_ONCE], words_in_run)
+                yield [
+                    (node, doc_id, len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), band_keys(registers(s)).tolist())
+                    for node, doc_id, s in zip(nodes[at:], ids[at:], sets)
+                ]
 
-    named = docs.select(F.col(id_col).cast("long"), F.coalesce(text_col, F.lit("")))
-    return map_rows(named, step, "doc_id long, n_shingles long, digest binary, registers binary, shingles binary, bands array<long>")
+    return map_rows(named, step, "node long, doc_id long, n_shingles long, digest binary, bands array<long>")
 
 
 def shared_buckets(nodes: DataFrame, block: int) -> DataFrame:
@@ -177,7 +182,7 @@ def shared_buckets(nodes: DataFrame, block: int) -> DataFrame:
     return members.join(one_each, "bucket").select("bucket", "node", "first", blocks.alias("blocks"))
 
 
-def in_blocks(members: DataFrame, everywhere) -> DataFrame:
+def in_blocks(members: DataFrame, everywhere: Column) -> DataFrame:
     """Members dealt to the blocks of their bucket; those that are wanted everywhere go to all."""
     own = F.array(F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     return members.withColumn("block", F.explode(F.when(everywhere, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own)))
@@ -192,14 +197,15 @@ def near_duplicates(
     """
     if percent < 80:
         raise ValueError("the bands find pairs of at least 80 percent")
-    rows = stored(signatures(docs, id_col, text_col, words_in_run).withColumn("row", F.monotonically_increasing_id()), "signatures")
-    sets = rows.filter("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("node"))
-    firsts = rows.join(sets.select(F.col("node").alias("row")), "row", "left_semi").withColumn("node", F.col("row"))
-    members = stored(shared_buckets(firsts.select("node", "bands"), block), "members")
-    full = firsts.select("node", "registers", "shingles")
+    named = named_rows(docs, id_col, text_col)
+    rows = stored(signatures(named, words_in_run).withColumn("row", F.monotonically_increasing_id()), "signatures")
+    sets = rows.filter("n_shingles > 0").groupBy("digest").agg(F.min(F.struct("node", "row")).alias("first"))
+    sets = stored(sets.select("digest", "first.*"), "sets")
+    members = stored(shared_buckets(rows.join(sets.select("row"), "row", "left_semi").select("node", "bands"), block), "members")
 
-    def confirm(dealt: DataFrame, root) -> DataFrame:
-        return confirmed(dealt.join(full, "node").select("bucket", "block", "node", root, "registers", "shingles"), percent)
+    def confirm(dealt: DataFrame, root: Column) -> DataFrame:
+        texts = dealt.join(named.select("node", "text"), "node")
+        return confirmed(texts.select("bucket", "block", "node", root, "text"), words_in_run, percent)
 
     links = stored(confirm(in_blocks(members, F.col("node") == F.col("first")), F.col("node").alias("root")), "near-links")
     roots = stored(components(links), "roots")
@@ -211,7 +217,7 @@ def near_duplicates(
         roots = stored(components(links.union(confirm(again, F.col("root")))), "roots")
     placed = (
         rows.select("row", "doc_id", "n_shingles", "digest")
-        .join(sets, "digest", "left")
+        .join(sets.select("digest", "node"), "digest", "left")
         .withColumn("node", F.when(F.col("n_shingles") > 0, F.col("node")).otherwise(F.col("row")))
         .join(roots, "node", "left")
         .withColumn("root", F.coalesce("root", "node"))

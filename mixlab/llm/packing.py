@@ -15,8 +15,11 @@ no rows, and columns other than the two named are not read.
 
 from __future__ import annotations
 
+import json
+import re
 from collections import deque
 from collections.abc import Callable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -28,8 +31,15 @@ from mixlab.llm.batches import map_rows
 
 ID_BYTES = 4
 #: Words whose ids a task keeps at once.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 600_000
 WORDS_AT_ONCE = 1000
+TEXTS_AT_ONCE = 256
+#: A rare character that is a word with one id.
+MARK = "^"
+PUNCTUATION = ".,;:!?"
+PLAIN_WORD = re.compile(f"([a-zß-öø-ÿ]+)([{PUNCTUATION}]?)")
+#: What special tokens begin with; they are only found in their own case.
+SPECIAL = "<|"
 #: Remainders packed together.
 GROUP_PIECES = 4096
 #: Gaps shorter than this are padded; closing them would leave scraps of documents.
@@ -38,42 +48,72 @@ SHORTEST_CUT = 8
 PACKED = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
-def word_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
-    """A function from text to its ids as little-endian unsigned 32-bit integers.
+def for_letters(tokenizer_json: str) -> str:
+    """The same tokenizer for lower-case words of letters alone, which need neither normalizing nor splitting."""
+    config = json.loads(tokenizer_json)
+    steps = config["pre_tokenizer"]["pretokenizers"]
+    config["pre_tokenizer"]["pretokenizers"] = [{"type": "WhitespaceSplit"} if s["type"] == "Split" else s for s in steps]
+    return json.dumps(config | {"normalizer": None})
 
-    For tokenizers that treat any run of white space as one separator and have a
-    special token: the ids of a text are then those of its words. New words are
-    encoded many at once, with the special token between them.
+
+def word_encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
+    """A function from texts to their ids as little-endian unsigned 32-bit integers.
+
+    For tokenizers that lower-case, treat any run of white space as one separator,
+    and part letters from punctuation: the ids of a text are then those of its words.
+    New words are encoded many at once, with a word between them whose id marks
+    where they end.
     """
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    marker_id, marker = next(iter(tokenizer.get_added_tokens_decoder().items()))
-    between = f" {marker.content} "
+    whole, letters = Tokenizer.from_str(tokenizer_json), Tokenizer.from_str(for_letters(tokenizer_json))
+    (mark,) = whole.encode(MARK, add_special_tokens=False).ids
     known: dict[str, bytes] = {}
 
-    def learn(words: list[str]) -> None:
-        if len(words) > 1 and any(marker.content in w for w in words):
-            for word in words:
-                learn([word])
-            return
-        ids = np.array(tokenizer.encode(between.join(words), add_special_tokens=False).ids, "<u4")
-        cuts = np.flatnonzero(ids == marker_id).tolist() if len(words) > 1 else []
-        for word, start, end in zip(words, [0, *(c + 1 for c in cuts)], [*cuts, len(ids)]):
-            known[word] = ids[start:end].tobytes()
-
-    def encode(text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
+    def learn(tokenizer: Tokenizer, words: list[str]) -> None:
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            some = words[at : at + WORDS_AT_ONCE]
+            (got,) = tokenizer.encode_batch_fast([f" {MARK} ".join(some)], add_special_tokens=False)
+            ids = np.array(got.ids, "<u4")
+            data, edges = ids.tobytes(), [-1, *np.flatnonzero(ids == mark).tolist(), len(ids)]
+            for word, before, end in zip(some, edges, edges[1:]):
+                known[word] = data[(before + 1) * ID_BYTES : end * ID_BYTES]
+
+    def add(new: set[str]) -> None:
+        plain = {w: m for w in new if (m := PLAIN_WORD.fullmatch(w))}
+        learn(letters, list({m[1] for m in plain.values()}.difference(known)))
+        learn(whole, [w for w in new if w not in plain and MARK not in w] + list(PUNCTUATION))
+        for word in new:
+            if word in plain:
+                stem, end = plain[word].groups()
+                known[word] = known[stem] + known[end] if end else known[stem]
+            elif MARK in word:
+                known[word] = np.array(whole.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def encode(texts: list[str]) -> list[bytes]:
+        split = [simple_lower(t).replace("\n", " ").split(" ") for t in texts]
         if len(known) > KNOWN_WORDS:
             known.clear()
-        new = [w for w in set(words) if w not in known]
-        for at in range(0, len(new), WORDS_AT_ONCE):
-            learn(new[at : at + WORDS_AT_ONCE])
-        return b"".join(map(known.__getitem__, words))
+        found = [list(map(known.get, words)) for words in split]
+        missing = [[i for i, ids in enumerate(got) if ids is None] if None in got else [] for got in found]
+        add({words[i] for words, at in zip(split, missing) for i in at})
+        for words, got, at in zip(split, found, missing):
+            for i in at:
+                got[i] = known[words[i]]
+        return [b"".join(got) for got in found]
 
     return encode
 
 
+def simple_lower(text: str) -> str:
+    """Latin-1 texts in lower case; others as they are, since their case can depend on context."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return text
+    return text if SPECIAL in text else text.lower()
+
+
 def first_fit_decreasing(sizes: list[int], capacity: int) -> list[int]:
     """The bin of each size: largest first, each into the first bin with room."""
     leaves = 1 << (len(sizes) - 1).bit_length() if sizes else 1
@@ -141,11 +181,12 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
     def cut(batches: Iterator[list[list]]) -> Iterator[list[tuple]]:
         encode = word_encoder(tokenizer_json)
         for doc_ids, texts in batches:
-            rows = []
-            for doc_id, text in zip(doc_ids, texts):
-                ids = encode(text) + end
-                rows += [(doc_id, at // ID_BYTES, len(ids) // ID_BYTES, ids[at : at + step]) for at in range(0, len(ids), step)]
-            yield rows
+            for first in range(0, len(texts), TEXTS_AT_ONCE):
+                rows = []
+                for doc_id, ids in zip(doc_ids[first:], encode(texts[first : first + TEXTS_AT_ONCE])):
+                    ids += end
+                    rows += [(doc_id, at // ID_BYTES, len(ids) // ID_BYTES, ids[at : at + step]) for at in range(0, len(ids), step)]
+                yield rows
 
     named = docs.select(F.col(id_col).cast("long"), F.coalesce(text_col, F.lit("")))
     return map_rows(named, cut, "doc_id long, start long, doc_tokens long, ids binary")
