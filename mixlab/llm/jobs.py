@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixlab.llm import toxicity
+from mixlab.llm import partial_matching, toxicity
 from mixlab.llm.exact_dedup import exact_duplicates
 from mixlab.llm.near_dedup import near_duplicates
 from mixlab.llm.packing import pack_sequences
@@ -66,3 +66,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their pairs of words, and the one of each that stays."""
     return near_duplicates(read(spark, data_dir, "documents"), words_in_run=2)
+
+
+def corpus_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document's text is by a model of the corpus; a seventh of the documents is held out."""
+    return partial_matching.score_documents(read(spark, data_dir, "documents"), hashed_share(7) != 2)
