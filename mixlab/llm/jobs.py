@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixlab.llm import partial_matching, toxicity
 from mixlab.llm.exact_dedup import exact_duplicates
+from mixlab.llm.language import identify
 from mixlab.llm.near_dedup import near_duplicates
 from mixlab.llm.packing import pack_sequences
+from mixlab.llm.pieces import encode_documents
+from mixlab.llm.pseudonyms import pseudonymize
 from mixlab.llm.secret_scan import find_secrets, listed
 from mixlab.llm.tables import read
 
@@ -71,3 +75,23 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document's text is by a model of the corpus; a seventh of the documents is held out."""
     return partial_matching.score_documents(read(spark, data_dir, "documents"), hashed_share(7) != 2)
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as SentencePiece ids, each decoded again and compared."""
+    return encode_documents(read(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def disguised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with their personal data replaced.
+
+    The key comes from ``spark.mixlab.pseudonyms.key``; without it a new one is drawn,
+    and surrogates then differ from run to run.
+    """
+    key = spark.conf.get("spark.mixlab.pseudonyms.key", None) or token_hex(32)
+    return pseudonymize(read(spark, data_dir, "documents").select("doc_id", "text"), key)
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every page, learned from the documents whose language is known."""
+    return identify(read(spark, data_dir, "pages"), read(spark, data_dir, "documents").select("lang", "text"))

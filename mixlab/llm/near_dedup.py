@@ -32,7 +32,7 @@ from mixlab.llm.components import components
 from mixlab.llm.hashing import mixed, parts
 from mixlab.llm.tables import stored
 
-BANDS, BAND_REGISTERS = 60, 7
+BANDS, BAND_REGISTERS = 46, 6
 REGISTERS = BANDS * BAND_REGISTERS
 MANTISSA_BITS = 10
 #: Registers for the estimate, and how far it may lie below the true similarity (over five deviations).

@@ -34,9 +34,9 @@ from pyspark.sql import functions as F
 from mixlab.llm.batches import map_rows
 from mixlab.llm.tables import stored
 
-ORDER = 6
+ORDER = 4
 SLOT_BITS = 16
-#: Parts of the corpus; values of the column that names them share a part where their hashes do.
+#: Parts of the corpus: one for each of the most frequent values of the column that names them, and one for all others.
 PARTS = 8
 CONTEXTS_AT_ONCE = 4096
 TEXTS_AT_ONCE = 4096
@@ -193,12 +193,15 @@ def score_documents(
     rows ``part_col`` is not used.
     """
     owners = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    part = F.pmod(F.xxhash64(F.col(part_col).cast("string")), F.lit(PARTS))
+    frequent = docs.filter(train).groupBy(F.col(part_col).cast("string").alias("part")).count().orderBy(F.desc("count"), "part")
+    part = F.lit(PARTS - 1)
+    for k, row in enumerate(frequent.take(PARTS - 1)):
+        part = F.when(F.col(part_col).cast("string").eqNullSafe(F.lit(row["part"])), k).otherwise(part)
     named = docs.select(F.col(id_col).cast("long"), F.coalesce(text_col, F.lit("")), F.coalesce(train, F.lit(False)), part)
     blocks = stored(read_blocks(named, owners), "blocks")
     words, texts = blocks.filter("owner IS NOT NULL"), blocks.filter("owner IS NULL")
     found = by_owner(words, statistics, "level int, key long, n long").groupBy("level", "key").agg(F.sum("n").alias("n"))
-    table = found.orderBy("level", "key").toPandas()
+    table = found.toArrow().to_pandas().sort_values(["level", "key"])
     trie = Trie(*([table[c][table["level"] == order].to_numpy() for order in range(ORDER + 1)] for c in ("key", "n")))
     words_at = {level: table["n"][table["level"] == level].to_numpy() for level in (-1, -2, -3)}
     once, twice = words_at[-1] if len(table) else (0, 0)

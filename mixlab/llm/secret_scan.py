@@ -107,3 +107,21 @@ def find_secrets(
         .join(by_row, "key", "left")
         .select("doc_id", "key", F.coalesce("spans", none).alias("spans"))
     )
+
+
+def redact(docs: DataFrame, text_col: str = "text", owner_col: str = "source", repository_col: str = "source", mask: str = "*") -> DataFrame:
+    """``docs`` with every character of live-looking secrets replaced by ``mask``; published examples stay."""
+    used = list(dict.fromkeys(["doc_id", text_col, owner_col, repository_col]))
+    found = find_secrets(docs, text_col=text_col, owner_col=owner_col, repository_col=repository_col)
+    live = F.filter("spans", lambda s: s["live"])
+    masked = found.select("key", live.alias("live_")).filter(F.size("live_") > 0).dropDuplicates(["key"])
+
+    def cover(text: Column, span: Column) -> Column:
+        length = (span["end"] - span["start"]).cast("int")
+        after = F.substring(text, span["end"].cast("int") + 1, F.length(text))
+        return F.concat(F.substring(text, F.lit(1), span["start"].cast("int")), F.repeat(F.lit(mask), length), after)
+
+    text = F.col(text_col)
+    covered = F.when(F.col("live_").isNull(), text).otherwise(F.aggregate("live_", text, cover))
+    joined = docs.withColumn("key_", row_key(docs, used)).join(masked.withColumnRenamed("key", "key_"), "key_", "left")
+    return joined.withColumn(text_col, covered).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from mixlab.session import scratch_path
 
@@ -19,3 +20,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def only(docs: DataFrame, decisions: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` that ``decisions`` (doc_id, kept) keep, as many of each id as it keeps.
+
+    Where an id has several rows, those with the longest texts stay.
+    """
+    kept = decisions.groupBy("doc_id").agg(F.count_if("kept").alias("kept_"), F.count("*").alias("rows_"))
+    joined = docs.join(kept.filter("kept_ > 0"), docs[id_col].eqNullSafe(kept["doc_id"])).select(docs["*"], "kept_", "rows_")
+    single = joined.filter("kept_ = rows_")
+    order = Window.partitionBy(id_col).orderBy(F.desc(F.length("text")), "text")
+    some = joined.filter("kept_ < rows_").withColumn("place_", F.row_number().over(order)).filter("place_ <= kept_")
+    return single.union(some.drop("place_")).drop("kept_", "rows_")

@@ -17,8 +17,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from mixlab.llm.batches import map_rows
 
@@ -171,10 +173,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, sample_rows: int, sample
     """Texts and labels of at most ``sample_rows`` documents with ``sample_chars`` characters in all, drawn by hashed id."""
     drawn = labels.select("doc_id", "toxic").dropna().orderBy(F.xxhash64("doc_id"), "toxic").limit(sample_rows)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(drawn), "doc_id")
-    sizes = texts.select("doc_id", F.length("text").alias("n")).toPandas().sort_values(["n", "doc_id"])
+    sizes = texts.select("doc_id", F.length("text").alias("n")).toArrow().to_pandas().sort_values(["n", "doc_id"])
     fitting = sizes["doc_id"][sizes["n"].cumsum() <= sample_chars].unique().tolist()
     few = docs.sparkSession.createDataFrame([(i,) for i in fitting], "doc_id long")
-    got = texts.join(F.broadcast(few), "doc_id").orderBy("doc_id", "toxic", "text").toPandas()
+    got = texts.join(F.broadcast(few), "doc_id").orderBy("doc_id", "toxic", "text").toArrow().to_pandas()
     return got["text"].tolist(), got["toxic"].to_numpy(np.int64)
 
 
@@ -191,3 +193,13 @@ def score_documents(docs: DataFrame, model: Model, id_col: str = "doc_id", text_
             yield list(zip(ids, model.score(texts).tolist()))
 
     return map_rows(docs.select(F.col(id_col).cast("long"), F.coalesce(text_col, F.lit(""))), step, "doc_id long, score double")
+
+
+def drop_toxic(docs: DataFrame, model: Model, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
+    """The rows whose texts are less likely toxic than ``threshold``, in one pass."""
+
+    @pandas_udf("double")
+    def chance(texts: pd.Series) -> pd.Series:
+        return pd.Series(model.score(texts.tolist()))
+
+    return docs.filter(chance(F.coalesce(text_col, F.lit(""))) < threshold)
