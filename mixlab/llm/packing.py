@@ -16,6 +16,7 @@ no rows, and columns other than the two named are not read.
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections import deque
 from collections.abc import Callable, Iterator
@@ -64,6 +65,7 @@ def word_encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
     New words are encoded many at once, with a word between them whose id marks
     where they end.
     """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
     from tokenizers import Tokenizer
 
     whole, letters = Tokenizer.from_str(tokenizer_json), Tokenizer.from_str(for_letters(tokenizer_json))
