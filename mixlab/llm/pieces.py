@@ -33,7 +33,9 @@ UNIGRAM, BYTE_PAIRS = 1, 2
 #: Longer parts are merged one by one.
 LONGEST_ROW = 40
 ROWS_AT_ONCE = 8192
-KNOWN_PARTS = 300_000
+KNOWN_PARTS = 600_000
+#: Leading bits of a hash that rule out most substrings without a search.
+LIKELY_BITS = 20
 TEXTS_AT_ONCE = 512
 NONE = -np.inf
 
@@ -53,6 +55,8 @@ class Pieces:
         self.keys = hashes[order]
         self.ids = np.array([k for k, _, _ in words])[order]
         self.scores = np.array([s for _, _, s in words], np.float64)[order]
+        self.likely = np.zeros(1 << LIKELY_BITS, bool)
+        self.likely[hashes >> np.uint64(64 - LIKELY_BITS)] = True
         self.by_text = {p: (s, k) for k, p, s in words}
         self.longest = max(len(p) for _, p, _ in words)
         self.byte_ids = {int(p[1:-1], 16): k for k, (p, _, kind) in enumerate(pieces) if kind == BYTE}
@@ -89,9 +93,13 @@ class Pieces:
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The score and id of the pieces with these hashes; no score where there is none."""
-        at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
-        found = self.keys[at] == hashes
-        return np.where(found, self.scores[at], NONE), np.where(found, self.ids[at], -1)
+        scores, ids = np.full(hashes.shape, NONE), np.full(hashes.shape, -1, np.int64)
+        likely = np.nonzero(self.likely[hashes >> np.uint64(64 - LIKELY_BITS)])
+        wanted = hashes[likely]
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        found = self.keys[at] == wanted
+        scores[likely], ids[likely] = np.where(found, self.scores[at], NONE), np.where(found, self.ids[at], -1)
+        return scores, ids
 
     def tables(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Score and id of the piece from each start to each end of each row."""
