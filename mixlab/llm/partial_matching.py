@@ -38,8 +38,10 @@ ORDER = 4
 SLOT_BITS = 16
 #: Parts of the corpus: one for each of the most frequent values of the column that names them, and one for all others.
 PARTS = 8
-CONTEXTS_AT_ONCE = 4096
+CONTEXTS_AT_ONCE = 1024
 TEXTS_AT_ONCE = 4096
+#: Words less likely than this count as just so likely, so that no chance is rounded to zero.
+LEAST_LOG = -60.0
 
 
 def predicted_bytes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -133,7 +135,7 @@ def read_blocks(docs: DataFrame, owners: int) -> DataFrame:
                     rows.append((block, owner, None, None, np.column_stack([at_block, counts[at_block]]).T.tobytes(), b" ".join(words)))
                 yield rows
 
-    return map_rows(docs, step, "block long, owner int, doc_id long, train boolean, numbers binary, words binary")
+    return map_rows(docs, step, "block long, owner int, doc_id long, train boolean, numbers binary, words binary", TEXTS_AT_ONCE)
 
 
 def by_owner(words: DataFrame, own, schema: str) -> DataFrame:
@@ -217,32 +219,33 @@ def score_documents(
 
     def values(rows: list[tuple]) -> list[tuple]:
         places, counts = totals(rows)
-        by_bytes = np.exp(np.maximum(trie.log_chances(list(places)), -700))
+        by_bytes = np.exp(np.maximum(trie.log_chances(list(places)), LEAST_LOG))
         chance = np.maximum(counts.sum(1) - discount, 0) / (sums[-1] + 1) + escape[-1] * by_bytes
         out = []
         for block, own, numbers in rows:
             at = np.fromiter(map(places.__getitem__, own), np.int64, len(own))
-            out.append((block, numbers[0].tobytes(), np.column_stack([chance[at], counts[at]]).T.tobytes()))
+            out.append((block, numbers[0].tobytes(), np.column_stack([chance[at].astype(np.float32).view(np.uint32), counts[at]]).astype(np.uint32).T.tobytes()))
         return out
 
     scored = by_owner(words, values, "block long, numbers binary, scores binary")
 
     def step(batches: Iterator[list[list]]) -> Iterator[list[tuple]]:
-        current, table = None, np.zeros((0, PARTS + 1))
+        current, table = None, np.zeros((0, PARTS + 1), np.uint32)
         for batch in batches:
             out = []
             for block, doc_id, train, numbers, scores in zip(*batch):
                 if block != current:
-                    current, table = block, np.zeros((0, PARTS + 1))
+                    current, table = block, np.zeros((0, PARTS + 1), np.uint32)
                 numbers = np.frombuffer(numbers, np.uint32)
                 if scores is not None:
                     if numbers.max() >= len(table):
                         table = np.pad(table, ((0, int(numbers.max()) * 2 + 1 - len(table)), (0, 0)))
-                    table[numbers] = np.frombuffer(scores).reshape(PARTS + 1, -1).T
+                    table[numbers] = np.frombuffer(scores, np.uint32).reshape(PARTS + 1, -1).T
                     continue
-                own = table[numbers]
-                often = own[:, 1:].sum(1)
-                by_part = np.log10(np.maximum(own[:, 1:] - discount, 0) / (sums[:-1] + 1) + escape[:-1] * own[:, :1]).sum(0) + weight
+                counts = table[numbers, 1:].astype(np.float64)
+                chance = table[numbers, :1].view(np.float32)
+                often = counts.sum(1)
+                by_part = np.log10(np.maximum(counts - discount, 0) / (sums[:-1] + 1) + escape[:-1] * chance).sum(0) + weight
                 best = by_part.max()
                 score = best + np.log10((10 ** (by_part - best)).sum()) + len(numbers) * word_score + end_score
                 base = np.log10((often + 1) / (tokens + distinct + 1)).sum() + end_base
