@@ -18,7 +18,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps then neither repeat the work nor depend on the executors that did it.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

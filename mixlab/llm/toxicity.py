@@ -57,6 +57,18 @@ class Words:
         return np.add.reduceat(total, self.starts) if len(self.starts) else total[:0]
 
 
+def bucket_of(data: np.ndarray, size: int) -> np.ndarray:
+    """The bucket of every run of ``size`` bytes; all white space at its ends counts as one."""
+    n = len(data) - size + 1
+    letters = np.where(SPACE[data], np.uint32(32), data)
+    mix = np.full(n, size, np.uint32)
+    for k in range(size):
+        mix = (mix ^ letters[k : k + n]) * np.uint32(0x01000193)
+    mix ^= mix >> np.uint32(15)
+    mix *= np.uint32(0x85EBCA6B)
+    return (mix >> np.uint32(32 - BUCKET_BITS)).astype(np.int32)
+
+
 def words_of(texts: list[str]) -> Words:
     """N-grams lie within a word and the white space on its two sides."""
     encoded = [b" " + t.lower().encode("utf-8", "surrogatepass") for t in texts]
@@ -67,17 +79,13 @@ def words_of(texts: list[str]) -> Words:
     text_of_word = np.searchsorted(ends_of_texts, starts, side="right")
     before = np.concatenate([[0], np.cumsum(space, dtype=np.int32)])
     n = len(data) - max(GRAM_SIZES)
-    wide = data.astype(np.uint32)
     buckets, valid = [], []
     for size in GRAM_SIZES:
-        mix = np.full(n, size, np.uint32)
-        for k in range(size):
-            letter = wide[k : k + n]
-            mix = (mix ^ (np.where(space[k : k + n], np.uint32(32), letter) if k in (0, size - 1) else letter)) * np.uint32(0x01000193)
-        mix ^= mix >> np.uint32(15)
-        mix *= np.uint32(0x85EBCA6B)
-        buckets.append((mix >> np.uint32(32 - BUCKET_BITS)).astype(np.int32))
-        valid.append((before[size - 1 : size - 1 + n] == before[1 : 1 + n]))
+        own = np.empty(n, np.int32)
+        for at in range(0, n, BLOCK_CHARS):
+            own[at : at + BLOCK_CHARS] = bucket_of(data[at : min(n, at + BLOCK_CHARS) + size - 1], size)
+        buckets.append(own)
+        valid.append(before[size - 1 : size - 1 + n] == before[1 : 1 + n])
     return Words(buckets, valid, starts, text_of_word)
 
 
