@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 from mixlab.functions.numeric import col_of
 
 
+# Removed from headers in this order: remarks, bracketed words, the unit of strength, punctuation, white space.
+HEADER_NOISE = [r"\([^)]*\)", r"(?U)\[\w+\]", "(?i)mpa", "(?i)megapascals", "[,;.]", r"(?U)\s"]
+
+
 def header_key(header) -> Column:
     """Normalised key of a raw header.
 
@@ -13,11 +17,10 @@ def header_key(header) -> Column:
     words, 'MPa', 'megapascals' (any case), commas, semicolons and full stops;
     all white space is removed and the rest lower-cased. '_', '-' and '/' stay.
     """
-    h = F.regexp_replace(col_of(header), r"[\r\n]", " ")
-    h = F.regexp_replace(h, r"\([^)]*\)", "")
-    h = F.regexp_replace(h, r"(?iU)\[\w+\]|MPa|megapascals|,|;|\.", "")
-    h = F.regexp_replace(h, r"(?U)\s+", "")
-    return F.lower(h)
+    key = F.translate(col_of(header), "\r\n", "  ")
+    for noise in HEADER_NOISE:
+        key = F.regexp_replace(key, noise, "")
+    return F.lower(key)
 
 
 def camel_case(name) -> Column:

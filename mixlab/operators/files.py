@@ -12,17 +12,21 @@ KNOWN_SUFFIXES = ["csv", "xlsx", "xls", "zip", "pdf"]
 TABLE_PREFERENCE = ["csv", "xlsx", "xls"]
 
 
-def disposition_name(cd) -> Column:
-    """The file name given after ``filename=`` in a Content-Disposition header, quotes removed."""
-    name = F.regexp_extract(cd, r'(?i)filename\*?=\s*(?:UTF-8\'\')?"?([^";]*)"?', 1)
-    return F.when(cd.isNotNull() & (name != ""), name)
+def disposition_name(header) -> Column:
+    """What follows ``filename=`` in a Content-Disposition header: up to the closing quote, or else to the semicolon."""
+    key = "filename="
+    start = F.instr(F.lower(header), key)
+    value = F.ltrim(F.substring(header, start + len(key), F.length(header)))
+    quoted = F.get(F.split(value, '"'), F.lit(1))
+    name = F.when(value.startswith('"'), quoted).otherwise(F.rtrim(F.substring_index(value, ";", 1)))
+    return F.when((start > 0) & (name != ""), name)
 
 
 def url_tail(url) -> Column:
-    """Last path segment of a URL without its query string; NULL when empty."""
-    path = F.regexp_replace(F.substring_index(url, "?", 1), "/+$", "")
-    tail = F.substring_index(path, "/", -1)
-    return F.when(tail != "", tail)
+    """What follows the last slash of a URL's path; NULL for a folder or a bare host."""
+    segments = F.split(F.substring_index(url, "?", 1), "/")
+    # Scheme, nothing, and host come before the path.
+    return F.when(F.size(segments) > 3, F.nullif(F.element_at(segments, -1), F.lit("")))
 
 
 def suffix_format(name) -> Column:

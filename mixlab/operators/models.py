@@ -152,7 +152,7 @@ def lasso_reg_param(alpha: float, label_std: float) -> float:
 
 
 def label_stats(df: DataFrame, label: str = profile.LABEL):
-    row = df.agg(F.count(F.col(label)).alias("n"), F.stddev_samp(label).alias("s")).collect()[0]
+    row = df.agg(F.count(F.col(label)).alias("n"), F.stddev_pop(label).alias("s")).collect()[0]
     return int(row["n"]), float(row["s"] or 1.0)
 
 

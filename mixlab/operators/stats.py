@@ -262,6 +262,8 @@ def pattern_moments(df: DataFrame, columns: List[str]):
     z = {c: F.coalesce(vals[c], F.lit(0.0)) for c in columns}
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.sum(z[c]).alias(f"s{i}") for i, c in enumerate(columns)]
+    for i, c in enumerate(columns):
+        aggs += [F.min(null_nan(c)).alias(f"low{i}"), F.max(null_nan(c)).alias(f"high{i}")]
     for i, a in enumerate(columns):
         for j in range(i, len(columns)):
             aggs.append(F.sum(z[a] * z[columns[j]]).alias(f"p{i}_{j}"))
@@ -288,7 +290,9 @@ def pairwise_correlations(rows, columns):
                 sbb += r[f"p{j}_{j}"]
                 sab += r[f"p{lo}_{hi}"]
             r_ab = None
-            if n >= 2:
+            shared = [r for r in rows if r["mask"] & bits == bits]
+            varies = all(len({r[f"{end}{c}"] for r in shared for end in ("low", "high")}) > 1 for c in (i, j))
+            if n >= 2 and varies:
                 cxx = saa - sa * sa / n
                 cyy = sbb - sb * sb / n
                 cxy = sab - sa * sb / n

@@ -2,8 +2,9 @@
 WITH n AS (
   SELECT f.file_id, f.source_name, f.content_type,
     coalesce(
-      nullif(regexp_extract(f.content_disposition, '(?i)filename\*?=\s*(?:UTF-8'''')?"?([^";]*)"?', 1), ''),
-      nullif(regexp_extract(regexp_replace(split_part(f.url, '?', 1), '/+$', ''), '([^/]*)$', 1), ''),
+      nullif(CASE WHEN f.content_disposition LIKE '%filename="%' THEN split_part(split_part(f.content_disposition, 'filename="', 2), '"', 1)
+        ELSE trim(split_part(split_part(f.content_disposition, 'filename=', 2), ';', 1)) END, ''),
+      CASE WHEN len(split(split_part(f.url, '?', 1), '/')) > 3 THEN nullif(split(split_part(f.url, '?', 1), '/')[-1], '') END,
       s.base || '.bin') AS file_name
   FROM landed_files f LEFT JOIN lab_sources s USING (source_name)
 )

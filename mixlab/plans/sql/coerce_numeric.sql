@@ -4,8 +4,8 @@ k AS (
   SELECT file_id, line_no, ent['key'] AS raw_header, ent['value'] AS raw_text,
     lower(regexp_replace(
       regexp_replace(
-        regexp_replace(regexp_replace(ent['key'], '[\r\n]', ' ', 'g'), '\([^)]*\)', '', 'g'),
-        '\[\w+\]|MPa|megapascals|,|;|\.', '', 'gi'),
+        regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(ent['key'], '[\r\n]', ' ', 'g'), '\([^)]*\)', '', 'g'),
+        '\[\w+\]', '', 'g'), 'mpa', '', 'gi'), 'megapascals', '', 'gi'), '[,;.]', '', 'g'),
       '\s+', '', 'g')) AS key
   FROM e
 ),

@@ -4,8 +4,8 @@ k AS (
   SELECT file_id, raw_header,
     lower(regexp_replace(
       regexp_replace(
-        regexp_replace(regexp_replace(raw_header, '[\r\n]', ' ', 'g'), '\([^)]*\)', '', 'g'),
-        '\[\w+\]|MPa|megapascals|,|;|\.', '', 'gi'),
+        regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(raw_header, '[\r\n]', ' ', 'g'), '\([^)]*\)', '', 'g'),
+        '\[\w+\]', '', 'g'), 'mpa', '', 'gi'), 'megapascals', '', 'gi'), '[,;.]', '', 'g'),
       '\s+', '', 'g')) AS key
   FROM h
 ),

@@ -63,12 +63,15 @@ def test_file_names_and_formats(spark):
             (3, "a", "https://x/dl/", "inline", "application/PDF", None),
             (4, "a", "https://x/dl/thing", "attachment; filename=rep.xls", None, None),
             (5, "a", "https://x/dl/blob", None, "text/plain; charset=utf-8", None),
+            (6, "a", "https://x/dl/blob", 'attachment; FileName="mix; batch 2.csv"; size=9', None, None),
+            (7, "a", "https://x", None, None, None),
         ],
         "file_id long, source_name string, url string, content_disposition string, content_type string, members array<string>",
     )
     sources = spark.createDataFrame([("a", "base_a")], "source_name string, base string")
     got = {r.file_id: (r.file_name, r.format) for r in files.classify_files(landed, sources).collect()}
-    assert got == {1: ("file.CSV", "csv"), 2: ("data.zip", "zip"), 3: ("dl", "pdf"), 4: ("rep.xls", "xls"), 5: ("blob", "csv")}
+    assert got == {1: ("file.CSV", "csv"), 2: ("data.zip", "zip"), 3: ("base_a.bin", "pdf"), 4: ("rep.xls", "xls"), 5: ("blob", "csv"),
+                   6: ("mix; batch 2.csv", "csv"), 7: ("base_a.bin", "unknown")}
 
 
 def test_archive_member_choice(spark):
