@@ -35,6 +35,7 @@ RATES = (0.5, 0.05, 0.05)
 FLAT = 1e-5
 #: Characters scored at once; longer texts are scored in parts of this length.
 BLOCK_CHARS = 1 << 18
+WORDS_AT_ONCE = 1 << 16
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -51,10 +52,15 @@ class Words:
 
     def sums(self, by_bucket: np.ndarray) -> np.ndarray:
         """The sum of a value over the n-grams of each word."""
-        total = np.zeros(len(self.buckets[0]), np.float32)
-        for buckets, valid in zip(self.buckets, self.valid):
-            total += by_bucket[buckets] * valid
-        return np.add.reduceat(total, self.starts) if len(self.starts) else total[:0]
+        out = np.zeros(len(self.starts), np.float32)
+        edges = np.append(self.starts, len(self.buckets[0]))
+        for at in range(0, len(out), WORDS_AT_ONCE):
+            first, last = edges[at], edges[min(at + WORDS_AT_ONCE, len(out))]
+            total = np.zeros(last - first, np.float32)
+            for buckets, valid in zip(self.buckets, self.valid):
+                total += by_bucket[buckets[first:last]] * valid[first:last]
+            out[at : at + WORDS_AT_ONCE] = np.add.reduceat(total, self.starts[at : at + WORDS_AT_ONCE] - first)
+        return out
 
 
 def bucket_of(data: np.ndarray, size: int) -> np.ndarray:
