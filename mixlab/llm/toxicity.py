@@ -183,20 +183,35 @@ def grams_between(words: Words, first: np.ndarray, last: np.ndarray) -> tuple[np
     return np.concatenate([rows[k] for k in kept]), np.concatenate([b[at][k] for b, k in zip(words.buckets, kept)])
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, sample_rows: int, sample_chars: int) -> tuple[list[str], np.ndarray]:
-    """Texts and labels of at most ``sample_rows`` documents with ``sample_chars`` characters in all, drawn by hashed id."""
+def labelled_sample(docs: DataFrame, labels: DataFrame, sample_rows: int, sample_chars: int) -> DataFrame:
+    """(text, toxic) of at most ``sample_rows`` documents with ``sample_chars`` characters in all, drawn by hashed id."""
     drawn = labels.select("doc_id", "toxic").dropna().orderBy(F.xxhash64("doc_id"), "toxic").limit(sample_rows)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(drawn), "doc_id")
     sizes = texts.select("doc_id", F.length("text").alias("n")).toArrow().to_pandas().sort_values(["n", "doc_id"])
     fitting = sizes["doc_id"][sizes["n"].cumsum() <= sample_chars].unique().tolist()
     few = docs.sparkSession.createDataFrame([(i,) for i in fitting], "doc_id long")
-    got = texts.join(F.broadcast(few), "doc_id").orderBy("doc_id", "toxic", "text").toArrow().to_pandas()
-    return got["text"].tolist(), got["toxic"].to_numpy(np.int64)
+    got = texts.join(F.broadcast(few), "doc_id").repartition(1)
+    return got.sortWithinPartitions("doc_id", "toxic", "text").select("text", F.col("toxic").cast("long"))
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000, sample_chars: int = 12_000_000) -> Model:
-    """A model of ``labels`` (doc_id, toxic 0 or 1), trained on a bounded sample of them."""
-    return train(*labelled_sample(docs, labels, sample_rows, sample_chars))
+    """A model of ``labels`` (doc_id, toxic 0 or 1), trained on a bounded sample of them.
+
+    One task trains; only the finished model reaches the Spark driver.
+    """
+
+    def step(batches: Iterator[list[list]]) -> Iterator[list[tuple]]:
+        texts, toxic = [], []
+        for some, marks in batches:
+            texts += some
+            toxic += marks
+        model = train(texts, np.array(toxic, np.int64))
+        yield [(model.margin.tobytes(), model.bias)]
+
+    fitted = map_rows(labelled_sample(docs, labels, sample_rows, sample_chars), step, "margin binary, bias double").collect()
+    if not fitted:  # an empty sample may have no task at all
+        return train([], np.zeros(0, np.int64))
+    return Model(np.frombuffer(fitted[0]["margin"], np.float32), fitted[0]["bias"])
 
 
 def score_documents(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
