@@ -7,9 +7,8 @@ Scale notes
   runs before the shuffle, so a key holding a third of all rows (for instance
   an all-missing measurement) is collapsed map-side and never lands whole in
   one task.
-* Quartiles are exact ``percentile`` aggregates (value -> count buffers with
-  partial aggregation). Lab values have few distinct values, which bounds the
-  buffers; ``approx_quartile_fences`` is the bounded-memory option.
+* Quartiles are exact and never gather a column in one task (``quantiles.py``);
+  ``approx_quartile_fences`` takes one pass instead of several.
 * Only fence constants (two numbers per column) reach the Spark driver; rows never do.
 """
 
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 
 from mixlab import profile
 from mixlab.functions.numeric import clip, null_nan
+from mixlab.operators.quantiles import exact_quantiles
 
 MEASUREMENT_KEY = profile.BASE + [profile.LABEL]
 
@@ -80,13 +80,11 @@ def physical_constraints_flagged(df: DataFrame) -> DataFrame:
 
 
 def quartile_fences(df: DataFrame, columns: List[str], factor: float) -> dict:
-    """Exact linearly interpolated Q1 and Q3 per column (one aggregation), as fences.
+    """Exact linearly interpolated Q1 and Q3 per column, as fences.
 
     Returns ``{column: (lo, hi)}``; both are None when the column has no values.
     """
-    aggs = [F.percentile(null_nan(c), F.array(F.lit(0.25), F.lit(0.75))).alias(c) for c in columns]
-    row = df.agg(*aggs).collect()[0]
-    return {c: _fence(row[c], factor) for c in columns}
+    return {c: _fence(q, factor) for c, q in exact_quantiles(df, columns, (0.25, 0.75)).items()}
 
 
 def approx_quartile_fences(df: DataFrame, columns: List[str], factor: float, accuracy: int = 10000) -> dict:
@@ -141,30 +139,22 @@ class FenceStep:
 def sequential_fences(df: DataFrame, columns=None, factor: float = profile.FENCE_FACTOR):
     """Fence columns one after another, each on the survivors of the previous.
 
-    ``df`` should be persisted by the caller: each step is one aggregation
-    (row count and two quartiles) over ``df`` filtered by the fences so far.
+    ``df`` should be persisted by the caller: each step takes the quartiles of
+    ``df`` filtered by the fences so far. The rows before each step are counted together.
     Returns the steps and the combined predicate.
     """
     columns = columns or MEASUREMENT_KEY
     keep = F.lit(True)
-    steps = []
+    fences, before = [], []
     empty = False
     for c in columns:
-        if empty:
-            steps.append(FenceStep(c, None, None, 0))
-            continue
-        row = (
-            df.filter(keep)
-            .agg(F.count(F.lit(1)).alias("n"), F.percentile(null_nan(c), F.array(F.lit(0.25), F.lit(0.75))).alias("q"))
-            .collect()[0]
-        )
-        lo, hi = _fence(row["q"], factor)
-        steps.append(FenceStep(c, lo, hi, int(row["n"])))
-        keep = keep & within(c, lo, hi)
-        if row["n"] == 0 or lo is None:
-            empty = row["n"] == 0 or lo is None
-            keep = F.lit(False)
-    return steps, keep
+        lo, hi = (None, None) if empty else quartile_fences(df.filter(keep), [c], factor)[c]
+        fences.append((lo, hi))
+        before.append(F.count_if(keep))
+        empty = lo is None
+        keep = F.lit(False) if empty else keep & within(c, lo, hi)
+    counts = df.agg(*[n.alias(str(i)) for i, n in enumerate(before)]).first()
+    return [FenceStep(c, lo, hi, n) for c, (lo, hi), n in zip(columns, fences, counts)], keep
 
 
 def iqr_filter_sequential(df: DataFrame, columns=None, factor: float = profile.FENCE_FACTOR) -> DataFrame:

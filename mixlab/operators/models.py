@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixlab import profile
+from mixlab.operators.quantiles import exact_quantiles
 
 FEATURE_VECTOR = "__features"
 PREDICTION = "prediction"
@@ -46,15 +47,16 @@ def fold_column(df: DataFrame, key: str = "test_id", seed: int = profile.SEED, f
 
 def median_and_scale(df: DataFrame, features: List[str]):
     """Exact medians, then mean and population std of the median-filled values."""
-    med_row = df.agg(*[F.median(F.col(c)).alias(c) for c in features], *[F.count_if(F.col(c).isNull()).alias(f"{c}__miss") for c in features]).collect()[0]
-    medians = {c: (None if med_row[c] is None else float(med_row[c])) for c in features}
+    medians = {c: q[0] for c, q in exact_quantiles(df, features, (0.5,)).items()}
     filled = {c: F.coalesce(F.col(c), F.lit(medians[c])) if medians[c] is not None else F.col(c) for c in features}
-    mom = df.select(*[filled[c].alias(c) for c in features]).agg(
-        *[F.avg(c).alias(f"{c}__m") for c in features], *[F.stddev_pop(c).alias(f"{c}__s") for c in features]
+    mom = df.agg(
+        *[F.avg(filled[c]).alias(f"{c}__m") for c in features],
+        *[F.stddev_pop(filled[c]).alias(f"{c}__s") for c in features],
+        *[F.count_if(F.col(c).isNull()).alias(f"{c}__miss") for c in features],
     ).collect()[0]
     means = {c: (0.0 if mom[f"{c}__m"] is None else float(mom[f"{c}__m"])) for c in features}
     scales = {c: (1.0 if not mom[f"{c}__s"] else float(mom[f"{c}__s"])) for c in features}
-    missing = {c: int(med_row[f"{c}__miss"]) for c in features}
+    missing = {c: int(mom[f"{c}__miss"]) for c in features}
     return medians, means, scales, missing
 
 

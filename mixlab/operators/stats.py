@@ -20,6 +20,7 @@ from mixlab import profile
 from mixlab.functions.distributions import f_upper_p, t_two_sided_p
 from mixlab.functions.numeric import clip, null_nan
 from mixlab.operators.clean import quartile_fences
+from mixlab.operators.quantiles import exact_quantiles
 from mixlab.operators.features import derive_features
 
 SUMMARY_SCHEMA = (
@@ -45,7 +46,7 @@ def long_values(df: DataFrame, columns: List[str]) -> DataFrame:
 
 
 def describe_columns(df: DataFrame, columns=None, approx_accuracy: int = None) -> DataFrame:
-    """count, mean, sample std, min, quartiles and max per column, in one pass.
+    """count, mean, sample std, min, quartiles and max per column.
 
     Quartiles are exact and linearly interpolated, or from ``percentile_approx``
     with the given accuracy (rank error at most n / accuracy).
@@ -55,7 +56,9 @@ def describe_columns(df: DataFrame, columns=None, approx_accuracy: int = None) -
     if approx_accuracy:
         q = F.percentile_approx(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), approx_accuracy)
     else:
-        q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+        exact = exact_quantiles(df, columns, (0.25, 0.5, 0.75))
+        by_column = F.create_map(*[part for c, q in exact.items() for part in (F.lit(c), F.array(*[F.lit(x).cast("double") for x in q]))])
+        q = by_column[F.first("column_name")]
     stats = long_values(df, columns).groupBy("column_name").agg(
         F.count(v).alias("count"),
         F.avg(v).alias("mean"),
@@ -90,13 +93,13 @@ def _column_stats(df: DataFrame, columns: List[str]) -> Dict[str, dict]:
             F.stddev_samp(v).alias("std"),
             F.avg(v).alias("mean"),
             F.stddev_pop(v).alias("std_pop"),
-            F.percentile(v, F.array(F.lit(0.25), F.lit(0.75))).alias("q"),
         )
         .collect()
     )
+    quartiles = exact_quantiles(df, columns, (0.25, 0.75))
     out = {}
     for r in rows:
-        q = r["q"]
+        q1, q3 = quartiles[r["column_name"]]
         out[r["column_name"]] = {
             "n": int(r["n"]),
             "min": r["min"],
@@ -104,8 +107,8 @@ def _column_stats(df: DataFrame, columns: List[str]) -> Dict[str, dict]:
             "std": r["std"],
             "mean": r["mean"],
             "std_pop": r["std_pop"],
-            "q1": None if q is None else q[0],
-            "q3": None if q is None else q[1],
+            "q1": q1,
+            "q3": q3,
         }
     for c in columns:
         out.setdefault(c, {"n": 0, "min": None, "max": None, "std": None, "mean": None, "std_pop": None, "q1": None, "q3": None})
