@@ -15,29 +15,41 @@ from pyspark.sql import functions as F
 from mixlab.functions.numeric import null_nan
 
 #: The most values of a column that one task holds.
-MOST_VALUES = 1 << 17
+MOST_VALUES = 1 << 20
 #: ``percentile_approx`` misses a position by at most one in this many rows.
 ACCURACY = 10_000
 
 
-def exact_quantiles(df: DataFrame, columns, shares, most: int = MOST_VALUES) -> dict:
+def many_valued(df: DataFrame, columns, most: int = MOST_VALUES) -> set:
+    """The columns with more than about ``most`` distinct values."""
+    row = df.agg(*[F.approx_count_distinct(null_nan(c)).alias(c) for c in columns]).first()
+    return {c for c in columns if row[c] > most}
+
+
+def exact_quantiles(df: DataFrame, columns, shares, most: int = MOST_VALUES, wide: set = None) -> dict:
     """``{column: [value per share]}``, interpolated linearly over the values present.
 
     NULL and NaN are missing; a column without values gives None for every share.
+    ``wide`` names the columns to narrow first, where ``many_valued`` has told them already.
     """
     columns = list(columns)
     if not columns:
         return {}
     values = df.select(*[null_nan(c).cast("double").alias(c) for c in columns])
-    sizes = values.agg(*[F.struct(F.count(c).alias("n"), F.approx_count_distinct(c).alias("distinct")).alias(c) for c in columns]).first()
-    few = [c for c in columns if sizes[c]["distinct"] <= most]
+    wide = many_valued(values, columns, most) if wide is None else wide
+    few = [c for c in columns if c not in wide]
     out = {}
     if few:
         row = values.agg(*[F.percentile(c, F.array(*map(F.lit, shares))).alias(c) for c in few]).first()
         out = {c: list(row[c] or [None] * len(shares)) for c in few}
-    places = {c: [s * (sizes[c]["n"] - 1) for s in shares] for c in columns if c not in few}
+    wide = [c for c in columns if c in wide]
+    if not wide:
+        return out
+    sizes = values.agg(*[F.count(c).alias(c) for c in wide]).first()
+    out |= {c: [None] * len(shares) for c in wide if not sizes[c]}
+    places = {c: [s * (sizes[c] - 1) for s in shares] for c in wide if sizes[c]}
     wanted = {(c, end(p)) for c, ps in places.items() for p in ps for end in (floor, ceil)}
-    found = values_at(values, {(c, rank): sizes[c]["n"] for c, rank in wanted}, most)
+    found = values_at(values, {(c, rank): sizes[c] for c, rank in wanted}, most)
     for c, ps in places.items():
         out[c] = [_between(found[c, floor(p)], found[c, ceil(p)], p - floor(p)) for p in ps]
     return out
