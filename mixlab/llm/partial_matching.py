@@ -40,8 +40,6 @@ SLOT_BITS = 16
 PARTS = 8
 CONTEXTS_AT_ONCE = 1024
 TEXTS_AT_ONCE = 4096
-#: Words less likely than this count as just so likely, so that no chance is rounded to zero.
-LEAST_LOG = -60.0
 
 
 def predicted_bytes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -219,8 +217,9 @@ def score_documents(
 
     def values(rows: list[tuple]) -> list[tuple]:
         places, counts = totals(rows)
-        by_bytes = np.exp(np.maximum(trie.log_chances(list(places)), LEAST_LOG))
-        chance = np.maximum(counts.sum(1) - discount, 0) / (sums[-1] + 1) + escape[-1] * by_bytes
+        by_bytes = np.log(escape[-1]) + trie.log_chances(list(places))
+        with np.errstate(divide="ignore"):
+            chance = np.logaddexp(np.log(np.maximum(counts.sum(1) - discount, 0) / (sums[-1] + 1)), by_bytes)
         out = []
         for block, own, numbers in rows:
             at = np.fromiter(map(places.__getitem__, own), np.int64, len(own))
@@ -245,7 +244,9 @@ def score_documents(
                 counts = table[numbers, 1:].astype(np.float64)
                 chance = table[numbers, :1].view(np.float32)
                 often = counts.sum(1)
-                by_part = np.log10(np.maximum(counts - discount, 0) / (sums[:-1] + 1) + escape[:-1] * chance).sum(0) + weight
+                with np.errstate(divide="ignore"):
+                    seen = np.log(np.maximum(counts - discount, 0) / (sums[:-1] + 1))
+                by_part = np.logaddexp(seen, np.log(escape[:-1]) + chance).sum(0) / np.log(10) + weight
                 best = by_part.max()
                 score = best + np.log10((10 ** (by_part - best)).sum()) + len(numbers) * word_score + end_score
                 base = np.log10((often + 1) / (tokens + distinct + 1)).sum() + end_base

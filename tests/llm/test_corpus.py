@@ -182,6 +182,15 @@ def test_scores_are_chances_and_beat_word_counts(spark, odd):
     assert partial_matching.score_documents(odd, F.lit(False)).count() == odd.count()
 
 
+def test_long_unseen_words_cost_by_their_length(spark):
+    """The hexadecimal digits are made up for the test."""
+    digits = "".join(random.Random(10).choices("0123456789abcdef", k=800))
+    docs = table(spark, [sentence(i, 100) for i in range(20)] + [digits[:n] for n in (40, 400, 800)])
+    scores = {r.doc_id: r.score for r in partial_matching.score_documents(docs, F.col("doc_id") < 20).collect()}
+    for i, n in ((20, 40), (21, 400), (22, 800)):
+        assert scores[i] < -n * math.log10(16)
+
+
 def test_bytes_after_any_context_sum_to_one():
     words = [w.encode() for w in WORDS]
     slots, following, _ = partial_matching.predicted_bytes(words)
