@@ -1,264 +1,261 @@
 """Language-model scores by prediction by partial matching.
 
-A text is its words and an end. A word is predicted by its count in the part of the
-corpus that a text belongs to, such as its language; what absolute discounting takes
-from those counts is the chance to escape to its count in the whole corpus, and from
-there to its bytes. Which part a text belongs to is not asked: its chance is the sum
-over all parts. Bytes are predicted from up to ``ORDER`` bytes before them: each
-context counts which bytes followed it in the words of the corpus, escapes to the
-next shorter one in proportion to how many different ones did, and excludes there the
-bytes that it has offered itself. Longer contexts share ``1 << SLOT_BITS`` slots, which
-bounds the trie whatever the corpus. All chances of a place add up to one.
-
-The vocabulary is never in one place. Documents are read in blocks; the distinct words
-of a block go to the tasks that own them, which count them over the corpus and send
-the block its words' scores.
-
-Null and empty texts are an end alone. Without training texts all words are novel.
-Null ids are scored like others; repeated rows count as often as they occur.
+A text is its bytes, A-Z as a-z, and an end. Each byte is predicted from the ``ORDER``
+bytes before it, across the borders of words: the model counts how often every byte
+followed every context in the corpus, gives up ``DISCOUNT`` of each count, and shares
+out what it gave up by the chances after the next shorter context, down to equal
+chances for all bytes. The chances of all bytes at a place add up to one, and the
+code lengths of a text's bytes add up to its score.
+
+Contexts are kept exactly and are never all in one place. Texts are read in blocks; the
+distinct contexts of a block go with the bytes after them to the tasks that own their
+last bytes, which count them over the corpus and send the block their chances. Only the
+counts after up to ``SHORT`` bytes, of which there are at most 2 ** 24, go to all tasks.
+Words, which the base needs, are counted in the same way by their 64-bit hashes.
+
+Null and empty texts are an end alone. Without training texts all bytes are equally
+likely. Null ids are scored like others; repeated rows count as often as they occur.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import count
-from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mixlab.llm.batches import map_rows
+from mixlab.llm.hashing import mixed, parts
 from mixlab.llm.tables import stored
 
-ORDER = 4
-SLOT_BITS = 16
-#: Parts of the corpus: one for each of the most frequent values of the column that names them, and one for all others.
-PARTS = 8
-CONTEXTS_AT_ONCE = 1024
-TEXTS_AT_ONCE = 4096
-
-
-def predicted_bytes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All bytes of the words and the space after each: the slots of their contexts by order, they themselves, their word."""
-    gap = b" " * ORDER
-    data = np.frombuffer(gap + (b" " + gap).join(words) + b" ", np.uint8)
-    at = np.flatnonzero((data[ORDER:] != 32) | (data[ORDER - 1 : -1] != 32)) + ORDER
-    slots = np.zeros((ORDER + 1, len(at)), np.uint32)
-    mix = np.zeros(len(at), np.uint32)
-    for order in range(1, ORDER + 1):
-        mix = (mix ^ data[at - order]) * np.uint32(0x01000193) + np.uint32(order)
-        slots[order] = (mix ^ (mix >> np.uint32(15))) * np.uint32(0x85EBCA6B) >> np.uint32(32 - SLOT_BITS)
-    ends = data[at] == 32
-    return slots, data[at], np.cumsum(ends) - ends
-
-
-@dataclass
-class Trie:
-    """Per order the counts of the bytes after each context, by slot and byte."""
-
-    keys: list[np.ndarray]
-    counts: list[np.ndarray]
-
-    def following(self, order: int, slots: np.ndarray) -> np.ndarray:
-        keys = self.keys[order]
-        first, last = (np.searchsorted(keys, slots.astype(np.int64) + k << 8) for k in (0, 1))
-        n = last - first
-        rows = np.repeat(np.arange(len(slots)), n)
-        at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first, n)
-        out = np.zeros((len(slots), 256))
-        out[rows, keys[at] & 255] = self.counts[order][at]
-        return out
-
-    def after(self, slots: np.ndarray) -> np.ndarray:
-        """The chance of every byte after some contexts, which are given by their slots of all orders."""
-        chance = np.zeros((slots.shape[1], 256))
-        left = np.ones((slots.shape[1], 1))
-        open_ = np.ones_like(chance, bool)
-        for order in range(ORDER, -1, -1):
-            counts = self.following(order, slots[order]) * open_
-            seen, kinds = counts.sum(1, keepdims=True), (counts > 0).sum(1, keepdims=True)
-            chance += left * counts / np.maximum(seen + kinds, 1)
-            left = np.where(seen > 0, left * kinds / np.maximum(seen + kinds, 1), left)
-            open_ &= counts == 0
-        rest = open_.sum(1, keepdims=True)
-        # Where all bytes are excluded nothing is left to escape to.
-        return np.where(rest > 0, chance + left * open_ / np.maximum(rest, 1), chance / (1 - left))
-
-    def log_chances(self, words: list[bytes]) -> np.ndarray:
-        """The natural logarithm of each word's chance, its end included."""
-        slots, following, word = predicted_bytes(words)
-        packed = np.zeros(slots.shape[1], np.uint64)
-        for row in slots[1:]:
-            packed = packed * np.uint64(0x9E3779B97F4A7C15) + row
-        _, sample, context = np.unique(packed, return_index=True, return_inverse=True)
-        order = np.argsort(context, kind="stable")
-        edges = np.searchsorted(context[order], np.arange(0, len(sample) + CONTEXTS_AT_ONCE, CONTEXTS_AT_ONCE))
-        out = np.zeros(len(following))
-        for k, (first, last) in enumerate(zip(edges, edges[1:])):
-            begin = k * CONTEXTS_AT_ONCE
-            some = order[first:last]
-            chances = self.after(slots[:, sample[begin : begin + CONTEXTS_AT_ONCE]])
-            out[some] = np.log(chances[context[some] - begin, following[some]])
-        return np.bincount(word, out, len(words))
+ORDER, SHORT = 5, 2
+DISCOUNT = 0.8
+#: Stands before and after each text; UTF-8 never has this byte.
+END = b"\xff"
+BYTES_AT_ONCE = 1 << 20
+BLOCK_BYTES = 16 << 20
+SPACE = np.zeros(256, bool)
+SPACE[[9, 10, 11, 12, 13, 32, END[0]]] = True
+
+
+def packed(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True), kind)
+
+
+def last_bytes(keys: np.ndarray, number: int) -> np.ndarray:
+    return keys & np.uint64((1 << 8 * number) - 1)
+
+
+def places_and_words(texts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Every byte with the ``ORDER`` before it as one key, and every word's hash, each with the number of its text."""
+    data = np.frombuffer(b"".join(END * ORDER + t + END for t in texts), np.uint8)
+    lengths = np.array([len(t) for t in texts]) + ORDER + 1
+    text = np.repeat(np.arange(len(texts), dtype=np.uint32), lengths)
+    predicted = np.ones(len(data), bool)
+    predicted[(np.cumsum(lengths) - lengths)[:, None] + np.arange(ORDER)] = False
+    keys = np.zeros(len(data) - ORDER, np.uint64)
+    for back in range(ORDER, -1, -1):
+        keys = keys << np.uint64(8) | data[ORDER - back : len(data) - back]
+    space = SPACE[data]
+    edges = np.flatnonzero(space[1:] != space[:-1]) + 1
+    return [(keys[predicted[ORDER:]], text[predicted]), (parts(data, edges[::2], edges[1::2]), text[edges[::2]])]
+
+
+def distinct_with_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, at = np.unique(keys, return_inverse=True)
+    return distinct, at.astype(np.uint32)
+
+
+def summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of each one's counts."""
+    distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+    return distinct, np.bincount(at, np.concatenate(counts), len(distinct)).astype(np.int64)
+
+
+def dealt(keys: np.ndarray, words: int, owners: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of keys by their owner, and where each owner's begin; the last is where they end."""
+    owner = mixed(keys if words else last_bytes(keys >> np.uint64(8), SHORT + 1)) % np.uint64(owners)
+    order = np.argsort(owner, kind="stable")
+    return order, np.searchsorted(owner[order], np.arange(owners + 1, dtype=np.uint64))
+
+
+def blended(seen: np.ndarray, counts: np.ndarray, asked: np.ndarray, chance: np.ndarray, orders: range) -> np.ndarray:
+    """The chance of each asked key's last byte after contexts of the last of ``orders``.
+
+    ``chance`` is that after contexts one shorter than the first of them.
+    """
+    seen, counts = seen[counts > 0], counts[counts > 0]
+    for order in orders if len(seen) else ():
+        keys, n = summed([last_bytes(seen, order + 1)], [counts])
+        contexts, at = np.unique(keys >> np.uint64(8), return_inverse=True)
+        total, kinds = np.bincount(at, n), np.bincount(at)
+        wanted = last_bytes(asked, order + 1)
+        key = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        context = np.minimum(np.searchsorted(contexts, wanted >> np.uint64(8)), len(contexts) - 1)
+        own = np.where(keys[key] == wanted, n[key] - DISCOUNT, 0)
+        known = contexts[context] == wanted >> np.uint64(8)
+        chance = np.where(known, (own + DISCOUNT * kinds[context] * chance) / total[context], chance)
+    return chance
 
 
 def read_blocks(docs: DataFrame, owners: int) -> DataFrame:
-    """Rows of documents (their words as numbers within the block) and of the block's words for each owner."""
+    """Rows of texts, some at once, and of each block's keys for every owner with their counts in the corpus."""
 
     def step(batches: Iterator[list[list]]) -> Iterator[list[tuple]]:
-        block = TaskContext.get().partitionId() << 32
-        for ids, texts, trains, corpus_parts in batches:
-            for at in range(0, len(ids), TEXTS_AT_ONCE):
-                block += 1
-                numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
-                rows, learned = [], []
-                for doc_id, text, train, part in zip(ids[at : at + TEXTS_AT_ONCE], texts[at:], trains[at:], corpus_parts[at:]):
-                    words = text.encode("utf-8", "surrogatepass").lower().split()
-                    own = np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words))
-                    rows.append((block, None, doc_id, train, own.tobytes(), None))
-                    if train:
-                        learned.append(own.astype(np.int64) * PARTS + part)
-                counts = np.bincount(np.concatenate(learned) if learned else [], minlength=len(numbers) * PARTS)
-                counts = counts.astype(np.uint32).reshape(-1, PARTS)
-                by_owner = defaultdict(list)
-                for word, number in numbers.items():
-                    by_owner[crc32(word) % owners].append((word, number))
-                for owner, own in by_owner.items():
-                    words, at_block = zip(*own)
-                    at_block = np.array(at_block, np.uint32)
-                    rows.append((block, owner, None, None, np.column_stack([at_block, counts[at_block]]).T.tobytes(), b" ".join(words)))
-                yield rows
-
-    return map_rows(docs, step, "block long, owner int, doc_id long, train boolean, numbers binary, words binary", TEXTS_AT_ONCE)
-
-
-def by_owner(words: DataFrame, own, schema: str) -> DataFrame:
-    """``own`` applied to all (block, words, numbers and counts) of each owner, which hold its part of the vocabulary."""
+        block, size = TaskContext.get().partitionId() << 32, 0
+        waiting, waiting_bytes = [], 0
+        found: tuple[list, list] = ([], [])
+
+        def read() -> tuple:
+            ids, texts, trains = zip(*waiting)
+            for own, (keys, text) in zip(found, places_and_words(texts)):
+                learned = np.array(trains)[text]
+                for some, weight in ((keys[learned], 1), (keys[~learned], 0)):
+                    distinct, n = np.unique(some, return_counts=True)
+                    own.append((distinct, n * weight))
+            return block, None, list(ids), list(trains), packed(END.join(texts)), None
+
+        def close() -> Iterator[tuple]:
+            for words, own in enumerate(found):
+                keys, counts = summed(*zip(*own))
+                order, edges = dealt(keys, words, owners)
+                for owner, (first, last) in enumerate(zip(edges, edges[1:])):
+                    if first < last:
+                        some = order[first:last]
+                        yield block, words * owners + owner, None, None, packed(keys[some].tobytes()), packed(counts[some].tobytes())
+                own.clear()
+
+        for batch in batches:
+            out = []
+            for doc_id, text, train in zip(*batch):
+                waiting.append((doc_id, text.encode("utf-8", "surrogatepass").lower(), train))
+                waiting_bytes += len(waiting[-1][1]) + ORDER + 1
+                if waiting_bytes >= BYTES_AT_ONCE:
+                    out.append(read())
+                    size += waiting_bytes
+                    waiting, waiting_bytes = [], 0
+                if size >= BLOCK_BYTES:
+                    out += close()
+                    block, size = block + 1, 0
+            yield out
+        last = [read()] if waiting else []
+        yield last + (list(close()) if found[0] else [])
+
+    return map_rows(docs, step, "block long, owner int, ids array<long>, trains array<boolean>, data binary, counts binary")
+
+
+def short_contexts(places: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes after up to ``SHORT`` others as keys, and how often each occurs in the corpus."""
+
+    def step(batches: Iterator[list[list]]) -> Iterator[list[tuple]]:
+        keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        for batch in batches:
+            more = [(last_bytes(unpacked(k, np.uint64), SHORT + 1), unpacked(n, np.int64)) for k, n in zip(*batch)]
+            keys, counts = summed(*zip((keys, counts), *more))
+        yield list(zip(keys[counts > 0].tolist(), counts[counts > 0].tolist()))
+
+    found = map_rows(places.select("data", "counts"), step, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
+    return found["key"].to_numpy().astype(np.uint64), found["n"].to_numpy()
+
+
+def score_keys(keys: DataFrame, owners: int, short: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """For each block and owner the log10 chances of its places, or log10 of one more than the counts of its words.
+
+    A row without a block has how many different words an owner has, and how many in all.
+    """
+
+    def own(owner: int, rows: list[tuple]) -> list[tuple]:
+        blocks, some, counts = zip(*rows)
+        distinct, at = np.unique(np.concatenate(some), return_inverse=True)
+        n = np.bincount(at, np.concatenate(counts), len(distinct))
+        if owner < owners:
+            chance = blended(*short, distinct, np.full(len(distinct), 1 / 256), range(SHORT + 1))
+            values = np.log10(blended(distinct, n, distinct, chance, range(SHORT + 1, ORDER + 1)))
+            out = []
+        else:
+            values = np.log10(n + 1)
+            out = [(None, owner, None, int((n > 0).sum()), int(n.sum()))]
+        scores = np.split(values.astype(np.float32)[at], np.cumsum([len(k) for k in some])[:-1])
+        return out + [(block, owner, s.tobytes(), None, None) for block, s in zip(blocks, scores)]
 
     def step(batches: Iterator[list[list]]) -> Iterator[list[tuple]]:
         current, rows = None, []
         for batch in batches:
-            for owner, block, numbers, joined in zip(*batch):
+            for owner, block, data, counts in zip(*batch):
                 if owner != current and rows:
-                    yield own(rows)
+                    yield own(current, rows)
                     rows = []
                 current = owner
-                rows.append((block, joined.split(b" "), np.frombuffer(numbers, np.uint32).reshape(PARTS + 1, -1)))
+                rows.append((block, unpacked(data, np.uint64), unpacked(counts, np.int64)))
         if rows:
-            yield own(rows)
-
-    columns = words.select("owner", "block", "numbers", "words")
-    return map_rows(columns.repartition("owner").sortWithinPartitions("owner", "block"), step, schema)
+            yield own(current, rows)
 
+    by_owner = keys.select("owner", "block", "data", "counts").repartition("owner").sortWithinPartitions("owner", "block")
+    return map_rows(by_owner, step, "block long, owner int, scores binary, distinct long, total long")
 
-def totals(rows: list[tuple]) -> tuple[dict[bytes, int], np.ndarray]:
-    """The place of every word, and by place its count in each part of the corpus."""
-    places: defaultdict[bytes, int] = defaultdict(count().__next__)
-    at = [np.fromiter(map(places.__getitem__, words), np.int64, len(words)) for _, words, _ in rows]
-    counts = np.zeros((len(places), PARTS), np.int64)
-    for own, (_, _, numbers) in zip(at, rows):
-        counts[own] += numbers[1:].T  # a block has each word once
-    return places, counts
 
-
-def statistics(rows: list[tuple]) -> list[tuple]:
-    """Counts of bytes after contexts, each word once, by order; below order 0 those of words.
-
-    At -1 stand how many words occur once and twice, at -2 and -3 how many different
-    ones and how many in all each part has, the whole corpus last.
-    """
-    places, by_part = totals(rows)
-    often = np.column_stack([by_part, by_part.sum(1)])
-    learned = [w for w, n in zip(places, often[:, -1].tolist()) if n]
-    out = [(-1, k, int((often[:, -1] == k).sum())) for k in (1, 2)]
-    out += [(level, k, int(n)) for level, row in ((-2, (often > 0).sum(0)), (-3, often.sum(0))) for k, n in enumerate(row)]
-    if learned:
-        slots, following, _ = predicted_bytes(learned)
-        for order in range(ORDER + 1):
-            keys, n = np.unique(slots[order].astype(np.int64) << 8 | following, return_counts=True)
-            out += zip([order] * len(keys), keys.tolist(), n.tolist())
-    return out
-
-
-def score_documents(
-    docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text", part_col: str = "lang"
-) -> DataFrame:
+def score_documents(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document the log10 chance of its text by the model, and by add-one word counts as a base.
 
-    The corpus that both learn from is the rows where ``train`` holds; of other
-    rows ``part_col`` is not used.
+    The corpus that both learn from is the rows where ``train`` holds.
     """
-    owners = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frequent = docs.filter(train).groupBy(F.col(part_col).cast("string").alias("part")).count().orderBy(F.desc("count"), "part")
-    part = F.lit(PARTS - 1)
-    for k, row in enumerate(frequent.take(PARTS - 1)):
-        part = F.when(F.col(part_col).cast("string").eqNullSafe(F.lit(row["part"])), k).otherwise(part)
-    named = docs.select(F.col(id_col).cast("long"), F.coalesce(text_col, F.lit("")), F.coalesce(train, F.lit(False)), part)
+    owners = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    named = docs.select(F.col(id_col).cast("long"), F.coalesce(text_col, F.lit("")), F.coalesce(train, F.lit(False)))
     blocks = stored(read_blocks(named, owners), "blocks")
-    words, texts = blocks.filter("owner IS NOT NULL"), blocks.filter("owner IS NULL")
-    found = by_owner(words, statistics, "level int, key long, n long").groupBy("level", "key").agg(F.sum("n").alias("n"))
-    table = found.toArrow().to_pandas().sort_values(["level", "key"])
-    trie = Trie(*([table[c][table["level"] == order].to_numpy() for order in range(ORDER + 1)] for c in ("key", "n")))
-    words_at = {level: table["n"][table["level"] == level].to_numpy() for level in (-1, -2, -3)}
-    once, twice = words_at[-1] if len(table) else (0, 0)
-    kinds, sums = (words_at[level] if len(table) else np.zeros(PARTS + 1, np.int64) for level in (-2, -3))
-    ends = texts.filter("train").count()
-    tokens, distinct = int(sums[-1]) + ends, int(kinds[-1]) + (ends > 0)
-    discount = float(once / (once + 2 * twice)) if once else 0.5
-    # One more word in every part, so that each can be escaped from.
-    escape = (discount * kinds + 1) / (sums + 1)
-    weight = np.log10((sums[:-1] + 1) / (sums[:-1] + 1).sum())
-    end_base, end_score = np.log10((ends + 1) / (tokens + distinct + 1)), np.log10((ends + 1) / (tokens + 2))
-    word_score = np.log10((int(sums[-1]) + 1) / (tokens + 2))
-
-    def values(rows: list[tuple]) -> list[tuple]:
-        places, counts = totals(rows)
-        by_bytes = np.log(escape[-1]) + trie.log_chances(list(places))
-        with np.errstate(divide="ignore"):
-            chance = np.logaddexp(np.log(np.maximum(counts.sum(1) - discount, 0) / (sums[-1] + 1)), by_bytes)
-        out = []
-        for block, own, numbers in rows:
-            at = np.fromiter(map(places.__getitem__, own), np.int64, len(own))
-            out.append((block, numbers[0].tobytes(), np.column_stack([chance[at].astype(np.float32).view(np.uint32), counts[at]]).astype(np.uint32).T.tobytes()))
-        return out
-
-    scored = by_owner(words, values, "block long, numbers binary, scores binary")
+    keys, texts = blocks.filter("owner IS NOT NULL"), blocks.filter("owner IS NULL")
+    scores = stored(score_keys(keys, owners, short_contexts(keys.filter(F.col("owner") < owners))), "scores")
+    distinct, total = scores.filter("block IS NULL").agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("distinct", "total"))).first()
+    ends = texts.agg(F.coalesce(F.sum(F.size(F.filter("trains", lambda t: t))), F.lit(0))).first()[0]
+    tokens = total + ends
+    each, end = np.log10(tokens + distinct + (ends > 0) + 1), np.log10(ends + 1)
+
+    def close(chunks: list[tuple], scores: dict[int, np.ndarray]) -> Iterator[tuple]:
+        """The rows of a block's texts; its keys are dealt out as before, so the scores need none."""
+        values = []
+        for words in (0, 1):
+            distinct = np.unique(np.concatenate([found[words][0] for _, _, found in chunks]))
+            order, _ = dealt(distinct, words, owners)
+            own = np.zeros(len(distinct))
+            if len(distinct):
+                own[order] = np.concatenate([scores[k] for k in sorted(scores) if k // owners == words])
+            values.append((distinct, own))
+        for ids, trains, found in chunks:
+            (score, _), (base, known) = (
+                (np.bincount(text, own[at], len(ids)), np.bincount(text, own[at] > 0, len(ids)))
+                for own, (_, at, text) in ((own[np.searchsorted(distinct, f[0])], f) for (distinct, own), f in zip(values, found))
+            )
+            n = np.bincount(found[1][2], minlength=len(ids))
+            base = base + end - (n + 1) * each
+            yield from zip(ids, [not t for t in trains], (n + 1).tolist(), (known.astype(int) + (ends > 0)).tolist(), [tokens] * len(ids), base.tolist(), score.tolist())
 
     def step(batches: Iterator[list[list]]) -> Iterator[list[tuple]]:
-        current, table = None, np.zeros((0, PARTS + 1), np.uint32)
+        current, chunks, scores = None, [], {}
         for batch in batches:
-            out = []
-            for block, doc_id, train, numbers, scores in zip(*batch):
-                if block != current:
-                    current, table = block, np.zeros((0, PARTS + 1), np.uint32)
-                numbers = np.frombuffer(numbers, np.uint32)
-                if scores is not None:
-                    if numbers.max() >= len(table):
-                        table = np.pad(table, ((0, int(numbers.max()) * 2 + 1 - len(table)), (0, 0)))
-                    table[numbers] = np.frombuffer(scores, np.uint32).reshape(PARTS + 1, -1).T
+            for block, owner, ids, trains, data in zip(*batch):
+                if block != current and chunks:
+                    yield list(close(chunks, scores))
+                    chunks, scores = [], {}
+                current = block
+                if owner is not None:
+                    scores[owner] = np.frombuffer(data, np.float32)
                     continue
-                counts = table[numbers, 1:].astype(np.float64)
-                chance = table[numbers, :1].view(np.float32)
-                often = counts.sum(1)
-                with np.errstate(divide="ignore"):
-                    seen = np.log(np.maximum(counts - discount, 0) / (sums[:-1] + 1))
-                by_part = np.logaddexp(seen, np.log(escape[:-1]) + chance).sum(0) / np.log(10) + weight
-                best = by_part.max()
-                score = best + np.log10((10 ** (by_part - best)).sum()) + len(numbers) * word_score + end_score
-                base = np.log10((often + 1) / (tokens + distinct + 1)).sum() + end_base
-                out.append((doc_id, not train, len(numbers) + 1, int((often > 0).sum()) + (ends > 0), tokens, float(base), float(score)))
-            yield out
+                found = places_and_words(unpacked(data, np.uint8).tobytes().split(END))
+                chunks.append((ids, trains, [(*distinct_with_places(k), text) for k, text in found]))
+        if chunks:
+            yield list(close(chunks, scores))
 
     none = F.lit(None)
-    both = texts.select("block", "doc_id", "train", "numbers", none.cast("binary").alias("scores")).union(
-        scored.select("block", none.cast("long"), none.cast("boolean"), "numbers", "scores")
+    both = texts.select("block", "owner", "ids", "trains", "data").union(
+        scores.filter("block IS NOT NULL").select("block", "owner", none.cast("array<long>"), none.cast("array<boolean>"), "scores")
     )
-    dealt = both.repartition("block").sortWithinPartitions("block", F.isnull("scores"))
     return map_rows(
-        dealt, step,
+        both.repartition("block").sortWithinPartitions("block"), step,
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )

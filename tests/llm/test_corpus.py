@@ -192,12 +192,38 @@ def test_long_unseen_words_cost_by_their_length(spark):
 
 
 def test_bytes_after_any_context_sum_to_one():
-    words = [w.encode() for w in WORDS]
-    slots, following, _ = partial_matching.predicted_bytes(words)
-    tables = [np.unique(row.astype(np.int64) << 8 | following, return_counts=True) for row in slots]
-    trie = partial_matching.Trie(*map(list, zip(*tables)))
-    unseen, _, _ = partial_matching.predicted_bytes([b"quartz", b"the"])
-    assert trie.after(np.hstack([slots, unseen])).sum(1) == pytest.approx(1)
+    (keys, _), _ = partial_matching.places_and_words([" ".join(WORDS).encode(), b"the stone the"])
+    seen, n = np.unique(keys, return_counts=True)
+    (unseen, _), _ = partial_matching.places_and_words([b"quartz", b"the"])
+    contexts = np.concatenate([keys, unseen]) >> np.uint64(8) << np.uint64(8)
+    asked = (contexts[:, None] + np.arange(256, dtype=np.uint64)).ravel()
+    chances = partial_matching.blended(seen, n, asked, np.full(len(asked), 1 / 256), range(partial_matching.ORDER + 1))
+    assert chances.min() > 0 and chances.reshape(-1, 256).sum(1) == pytest.approx(1)
+
+
+def test_scores_are_code_lengths_of_bytes_in_order(spark):
+    """Against counts in plain dictionaries; shuffled words cost more than the sentences learned."""
+    order, discount = partial_matching.ORDER, partial_matching.DISCOUNT
+    line = " ".join(WORDS)
+    texts = [line] * 20 + [sentence(i, 30) for i in range(20)] + [line, " ".join(reversed(WORDS)), "", "É日本 quartz"]
+    counts = Counter()
+    ends = b"\xff"
+    coded = [ends * order + t.encode().lower() + ends for t in texts]
+    for t in coded[:40]:
+        counts.update(t[i - k : i + 1] for i in range(order, len(t)) for k in range(order + 1))
+    after = {}
+    for key, n in counts.items():
+        after.setdefault(key[:-1], []).append(n)
+
+    def chance(key):
+        shorter = chance(key[1:]) if len(key) > 1 else 1 / 256
+        n = after.get(key[:-1])
+        return (max(counts[key] - discount, 0) + discount * len(n) * shorter) / sum(n) if n else shorter
+
+    got = {r.doc_id: r.score for r in partial_matching.score_documents(table(spark, texts), F.col("doc_id") < 40).collect()}
+    for i, t in enumerate(coded):
+        assert got[i] == pytest.approx(sum(math.log10(chance(t[k - order : k + 1])) for k in range(order, len(t))), rel=1e-5)
+    assert got[40] > got[41] + 10
 
 
 def test_pieces_equal_the_library(spark, odd):
