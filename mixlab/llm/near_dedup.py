@@ -10,8 +10,9 @@ decide where the estimate leaves a chance. Documents that are linked already, di
 or through others, are not compared again.
 
 Documents with equal sets are compared as one. A bucket of more than ``block`` sets is
-split: one set joins all its blocks, and in a second pass so do those that the first
-pass left outside the bucket's largest component, so that no link is lost.
+split: one set joins all its blocks, and in a second pass those that the first pass left
+outside the bucket's largest component meet all others, two blocks at a time, so that no
+link is lost. Where most sets of a large bucket are unlike, that pass grows with its square.
 
 Documents with fewer words than a run has count as one run; null, empty and blank texts
 have none, and are linked with nothing. Of each component the smallest id stays, nulls
@@ -24,7 +25,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mixlab.llm.batches import map_rows
@@ -171,21 +172,41 @@ def signatures(named: DataFrame, words_in_run: int) -> DataFrame:
 
 def shared_buckets(nodes: DataFrame, block: int) -> DataFrame:
     """Members of all buckets with more than one, without buckets that repeat another's members."""
-    bucket = Window.partitionBy("bucket")
-    members = nodes.select("node", F.explode("bands").alias("bucket")).select(
-        "node", "bucket", F.count("*").over(bucket).alias("n"), F.bit_xor(F.xxhash64("node")).over(bucket).alias("members"),
-        F.min("node").over(bucket).alias("first"),
+    members = nodes.select("node", F.explode("bands").alias("bucket"))
+    buckets = members.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"), F.min("node").alias("first")
     )
-    members = stored(members.filter("n > 1"), "buckets")
-    one_each = members.groupBy("n", "members", "first").agg(F.min("bucket").alias("bucket")).select("bucket")
+    one_each = buckets.filter("n > 1").groupBy("n", "members", "first").agg(F.min("bucket").alias("bucket"))
     blocks = F.ceil(F.col("n") / block).cast("int")
     return members.join(one_each, "bucket").select("bucket", "node", "first", blocks.alias("blocks"))
 
 
-def in_blocks(members: DataFrame, everywhere: Column) -> DataFrame:
-    """Members dealt to the blocks of their bucket; those that are wanted everywhere go to all."""
+def in_blocks(members: DataFrame) -> DataFrame:
+    """Members dealt to the blocks of their bucket; the first goes to all."""
     own = F.array(F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    return members.withColumn("block", F.explode(F.when(everywhere, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own)))
+    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
+    return members.withColumn("block", F.explode(F.when(F.col("node") == F.col("first"), everywhere).otherwise(own)))
+
+
+def in_pairs_of_blocks(labelled: DataFrame, block: int) -> DataFrame:
+    """Members (bucket, node, root) dealt so that each one outside its bucket's largest component meets all others.
+
+    Both those outside and those inside are split into blocks, and two blocks meet at a time.
+    """
+    sizes = labelled.groupBy("bucket", "root").count().groupBy("bucket").agg(
+        F.max(F.struct("count", "root")).alias("largest"), F.sum("count").alias("n")
+    )
+    inside = F.col("largest")["count"]
+    sizes = sizes.filter(F.col("n") > inside).select(
+        "bucket", F.col("largest")["root"].alias("largest"),
+        F.ceil((F.col("n") - inside) / block).alias("outer"), F.ceil(inside / block).alias("inner"),
+    )
+    outside, place = F.col("root") != F.col("largest"), F.xxhash64("node")
+    own = F.when(outside, F.pmod(place, "outer")).otherwise(F.col("outer") + F.pmod(place, "inner"))
+    number = F.col("outer") + F.when(outside, F.col("inner")).otherwise(0)
+    met = labelled.join(sizes, "bucket").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), number - 1)))
+    pair = F.least("own", "other") * (F.col("outer") + F.col("inner")) + F.greatest("own", "other")
+    return met.filter("own <> other").select("bucket", "node", "root", pair.alias("block"))
 
 
 def near_duplicates(
@@ -207,13 +228,12 @@ def near_duplicates(
         texts = dealt.join(named.select("node", "text"), "node")
         return confirmed(texts.select("bucket", "block", "node", root, "text"), words_in_run, percent)
 
-    links = stored(confirm(in_blocks(members, F.col("node") == F.col("first")), F.col("node").alias("root")), "near-links")
+    links = stored(confirm(in_blocks(members), F.col("node").alias("root")), "near-links")
     roots = stored(components(links), "roots")
     split = members.filter("blocks > 1")
     if not split.isEmpty():
         labelled = split.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        largest = labelled.groupBy("bucket", "root").count().groupBy("bucket").agg(F.max_by("root", F.struct("count", "root")).alias("largest"))
-        again = in_blocks(labelled.join(largest, "bucket"), F.col("root") != F.col("largest"))
+        again = in_pairs_of_blocks(labelled, block)
         roots = stored(components(links.union(confirm(again, F.col("root")))), "roots")
     placed = (
         rows.select("row", "doc_id", "n_shingles", "digest")

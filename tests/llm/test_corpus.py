@@ -127,6 +127,17 @@ def test_near_copies_match_brute_force(spark, odd, empty, block):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_unlike_sets_of_a_bucket_meet_two_blocks_at_a_time(spark):
+    members = spark.range(400).selectExpr("7L AS bucket", "id AS node", "IF(id < 90, 0L, id) AS root")
+    tasks = {}
+    for r in near_dedup.in_pairs_of_blocks(members, 50).collect():
+        tasks.setdefault(r.block, set()).add(r.node)
+    assert max(map(len, tasks.values())) < 150
+    met = {(a, b) for nodes in tasks.values() for a in nodes for b in nodes}
+    assert all((a, b) in met for a in range(90, 400) for b in range(400))
+    assert near_dedup.in_pairs_of_blocks(members.filter("node < 90"), 50).count() == 0
+
+
 def test_accidental_agreement_of_registers_is_corrected():
     rng = np.random.default_rng(6)
     kept = [near_dedup.registers(rng.integers(0, 1 << 63, 300, dtype=np.uint64)) & np.uint16(0xFFF0) for _ in range(120)]
