@@ -212,6 +212,15 @@ def test_bytes_after_any_context_sum_to_one():
     assert chances.min() > 0 and chances.reshape(-1, 256).sum(1) == pytest.approx(1)
 
 
+def test_contexts_are_kept_apart_however_many():
+    text = "".join(random.Random(11).choices("abcdefghijklmnopqrstuvwxyz ", k=200_000)).encode()
+    (keys, _), _ = partial_matching.places_and_words([text])
+    order = partial_matching.ORDER
+    padded = partial_matching.END * order + text
+    contexts = {padded[i : i + order] for i in range(len(text) + 1)}
+    assert len(contexts) > 1 << 16 and len(np.unique(keys >> np.uint64(8))) == len(contexts)
+
+
 def test_scores_are_code_lengths_of_bytes_in_order(spark):
     """Against counts in plain dictionaries; shuffled words cost more than the sentences learned."""
     order, discount = partial_matching.ORDER, partial_matching.DISCOUNT
