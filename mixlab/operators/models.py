@@ -1,4 +1,4 @@
-"""Strength models on Spark ML: split, preprocessing, families, tuning, selection.
+"""Linear strength models on Spark ML: split, preprocessing, fitting, tuning.
 
 Every fitted model is a ``PipelineModel`` of stock stages:
 ``SQLTransformer`` (median imputation and scaling with the fitted constants),
@@ -6,15 +6,17 @@ Every fitted model is a ``PipelineModel`` of stock stages:
 Python-side state and scores batches and streams alike.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import List, Optional
+from typing import List, Optional, Sequence
 
+import numpy as np
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.param.shared import HasInputCols
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -119,22 +121,6 @@ def linear(label: str = profile.LABEL, reg: float = 0.0, l1: bool = False) -> Li
     )
 
 
-def forest(label: str = profile.LABEL) -> RandomForestRegressor:
-    # Caching node ids avoids re-sending the growing deep trees on every pass.
-    return RandomForestRegressor(
-        featuresCol=FEATURE_VECTOR,
-        labelCol=label,
-        predictionCol=PREDICTION,
-        featureSubsetStrategy="all",
-        seed=profile.SEED,
-        cacheNodeIds=True,
-    )
-
-
-def boosted(label: str = profile.LABEL) -> GBTRegressor:
-    return GBTRegressor(featuresCol=FEATURE_VECTOR, labelCol=label, predictionCol=PREDICTION, seed=profile.SEED, maxBins=64)
-
-
 def ridge_reg_param(alpha: float, n: int, label_std: float) -> float:
     """Spark's regParam for the objective RSS + alpha * |w|^2 on standardised features.
 
@@ -172,52 +158,6 @@ def fit_lasso(df: DataFrame, alpha: float = profile.LASSO_ALPHA, label: str = pr
     return model_pipeline(linear(label, lasso_reg_param(alpha, s), l1=True)).fit(df)
 
 
-@dataclass
-class Family:
-    name: str
-    regressor: object
-    grid: list  # list of ParamMaps
-    labels: list  # list of {name: value text}
-
-
-def family(name: str, label: str = profile.LABEL, forest_grid=None, boosted_grid=None, n: int = 1, label_std: float = 1.0,
-           ridge_alphas=None, lasso_alphas=None) -> Family:
-    """A model family with its tuning grid (in grid order)."""
-    if name == "linear":
-        reg = linear(label)
-        return Family(name, reg, [{}], [{}])
-    if name == "forest":
-        reg = forest(label)
-        g = forest_grid or profile.FOREST_GRID
-        maps, labels = [], []
-        for t in g["numTrees"]:
-            for d in g["maxDepth"]:
-                maps.append({reg.numTrees: t, reg.maxDepth: d})
-                labels.append({"numTrees": str(t), "maxDepth": str(d)})
-        return Family(name, reg, maps, labels)
-    if name == "boosted":
-        reg = boosted(label)
-        g = boosted_grid or profile.BOOSTED_GRID
-        maps, labels = [], []
-        for it in g["maxIter"]:
-            for d in g["maxDepth"]:
-                for lr in g["stepSize"]:
-                    maps.append({reg.maxIter: it, reg.maxDepth: d, reg.stepSize: lr})
-                    labels.append({"maxIter": str(it), "maxDepth": str(d), "stepSize": str(lr)})
-        return Family(name, reg, maps, labels)
-    if name in ("ridge", "lasso"):
-        l1 = name == "lasso"
-        reg = linear(label, 0.0, l1=l1)
-        alphas = (lasso_alphas or profile.LASSO_ALPHAS) if l1 else (ridge_alphas or profile.RIDGE_ALPHAS)
-        maps, labels = [], []
-        for a in alphas:
-            rp = lasso_reg_param(a, label_std) if l1 else ridge_reg_param(a, n, label_std)
-            maps.append({reg.regParam: rp})
-            labels.append({"alpha": str(a)})
-        return Family(name, reg, maps, labels)
-    raise ValueError(f"unknown model family {name}")
-
-
 @dataclass
 class TuningResult:
     family: str
@@ -228,36 +168,31 @@ class TuningResult:
     model: PipelineModel
 
 
-def cross_validate(train: DataFrame, fam: Family, label: str = profile.LABEL, parallelism: int = 4) -> TuningResult:
-    """k-fold cross-validation over the family's grid; preprocessing is refitted inside each fold.
+def tune_linear(train: DataFrame, name: str = "linear", alphas: Sequence[float] = (), label: str = profile.LABEL) -> TuningResult:
+    """Cross-validated least squares, or ridge or lasso over some penalties.
 
-    Every (fold, grid point) fit is an independent set of Spark jobs; they run
-    ``parallelism`` at a time from a thread pool, so a slow grid point does not
-    hold back the other folds. Folds come from the ``fold`` column, so they do
-    not depend on partitioning. The lowest mean fold RMSE wins (first in grid
-    order on ties) and is refitted on all of ``train``; the spread is the
-    population std of the fold RMSEs.
+    Folds come from the ``fold`` column, so they do not depend on partitioning.
+    Preprocessing and the penalty's scale are taken from the rows a model is fitted on.
+    The lowest mean fold RMSE wins (first on ties) and is refitted on all of ``train``;
+    the spread is the population std of the fold RMSEs.
     """
-    import numpy as np
-    from concurrent.futures import ThreadPoolExecutor
-
-    pipeline = model_pipeline(fam.regressor)
     evaluator = RegressionEvaluator(labelCol=label, predictionCol=PREDICTION, metricName="rmse")
-    grid = fam.grid if fam.grid else [{}]
-    folds = profile.CV_FOLDS
-
-    def run(task):
-        k, g = task
-        fitted = pipeline.copy(grid[g]).fit(train.filter(F.col("fold") != k))
-        return k, g, evaluator.evaluate(fitted.transform(train.filter(F.col("fold") == k)))
-
-    tasks = [(k, g) for g in range(len(grid)) for k in range(folds)]
-    scores = np.zeros((len(grid), folds))
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        for k, g, rmse in pool.map(run, tasks):
-            scores[g, k] = rmse
-    avg = [float(x) for x in scores.mean(axis=1)]
-    std = [float(x) for x in scores.std(axis=1)]
-    best = min(range(len(avg)), key=lambda i: (avg[i], i))
-    model = pipeline.copy(grid[best]).fit(train)
-    return TuningResult(fam.name, fam.labels, avg, std, best, model)
+    fits = {"linear": lambda rows, _: fit_linear(rows, label), "ridge": lambda rows, a: fit_ridge(rows, a, label), "lasso": lambda rows, a: fit_lasso(rows, a, label)}
+    points = list(alphas) or [None]
+
+    def fold_error(task: tuple) -> float:
+        alpha, k = task
+        fitted = fits[name](train.filter(F.col("fold") != k), alpha)
+        return evaluator.evaluate(fitted.transform(train.filter(F.col("fold") == k)))
+
+    with ThreadPoolExecutor(4) as pool:
+        errors = list(pool.map(fold_error, [(a, k) for a in points for k in range(profile.CV_FOLDS)]))
+    avg, std, best = best_point(np.array(errors).reshape(len(points), -1))
+    labels = [{"alpha": str(a)} if a is not None else {} for a in points]
+    return TuningResult(name, labels, avg, std, best, fits[name](train, points[best]))
+
+
+def best_point(errors: np.ndarray) -> tuple[List[float], List[float], int]:
+    """Mean and population spread of each grid point's fold errors (a row each), and the first point with the least mean."""
+    avg = errors.mean(axis=1).tolist()
+    return avg, errors.std(axis=1).tolist(), avg.index(min(avg))

@@ -2,11 +2,12 @@
 
 Scoring jobs take a fitted model (any Spark ML transformer writing
 ``prediction`` from the twelve features). When none is given they fit the
-least-squares pipeline on the engineered table of the same folder, once per
-session and folder, and reuse it.
+least-squares pipeline on the engineered table of the same folder and reuse
+it in the session for as long as the table stays the same.
 """
 
-from typing import Dict, Optional
+from concurrent.futures import ThreadPoolExecutor
+from typing import Dict, List, Optional, Sequence
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -15,12 +16,12 @@ from pyspark.sql import functions as F
 
 from mixlab import profile
 from mixlab.operators import models, scoring
+from mixlab.operators.tuning import tune_boosted, tune_forest
 from mixlab.plans.lab_tests import engineered
 from mixlab.session import scratch_path
 from mixlab.sources.tables import mix_tests, model_scores
 
 _MODELS: Dict[tuple, PipelineModel] = {}
-_TUNED: Dict[tuple, models.TuningResult] = {}
 
 
 def engineered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,11 +29,19 @@ def engineered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return engineered(mix_tests(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def content_key(df: DataFrame) -> tuple:
+    """A number of rows and a sum of row hashes that tell one content of a table from another."""
+    row_hash = F.xxhash64(*df.columns).cast("decimal(38,0)")
+    return tuple(df.agg(F.count("*"), F.sum(row_hash)).first())
+
+
 def default_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """Least-squares pipeline on the engineered table, fitted once per session and folder."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    """Least-squares pipeline on the engineered table, fitted once per session and content of the lab tests."""
+    key = (spark.sparkContext.applicationId, *content_key(mix_tests(spark, data_dir)))
     if key not in _MODELS:
-        _MODELS[key] = models.fit_linear(engineered_rows(spark, data_dir))
+        rows = engineered_rows(spark, data_dir)
+        _MODELS[key] = models.fit_linear(rows)
+        rows.unpersist()
     return _MODELS[key]
 
 
@@ -44,34 +53,23 @@ def _model(spark, data_dir, model):
     return model
 
 
-def tuned(spark: SparkSession, data_dir: str, train: DataFrame, fam: models.Family) -> models.TuningResult:
-    """Cross-validated family on the training part, tuned once per session, folder and grid."""
-    key = (spark.sparkContext.applicationId, data_dir, fam.name, repr(fam.labels))
-    if key not in _TUNED:
-        _TUNED[key] = models.cross_validate(train, fam)
-    return _TUNED[key]
-
-
-ROWS_PER_PARTITION = 200_000
-
-
 def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Engineered rows with train/test part and fold, persisted and sized for the tree learners.
-
-    Tree learners keep one split-statistics buffer per partition and pass, so
-    a small table is coalesced (no shuffle) to about one partition per
-    ``ROWS_PER_PARTITION`` rows; a large table keeps its parallelism.
-    """
+    """Engineered rows with train/test part and fold, persisted for the repeated passes of tuning."""
     rows = models.fold_column(models.split_parts(engineered(mix_tests(spark, data_dir))))
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    n = rows.count()
-    wanted = max(1, -(-n // ROWS_PER_PARTITION))
-    if wanted < rows.rdd.getNumPartitions():
-        sized = rows.coalesce(wanted).persist(StorageLevel.MEMORY_AND_DISK)
-        sized.count()
-        rows.unpersist()
-        return sized
-    return rows
+    return rows.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def tune(train: DataFrame, names: Sequence[str], forest_grid=None, boosted_grid=None, ridge_alphas=None, lasso_alphas=None) -> List[models.TuningResult]:
+    """Cross-validated families, tuned side by side: while one waits for small jobs, others use the cores."""
+    ways = {
+        "linear": lambda: models.tune_linear(train),
+        "ridge": lambda: models.tune_linear(train, "ridge", ridge_alphas or profile.RIDGE_ALPHAS),
+        "lasso": lambda: models.tune_linear(train, "lasso", lasso_alphas or profile.LASSO_ALPHAS),
+        "forest": lambda: tune_forest(train, forest_grid or profile.FOREST_GRID),
+        "boosted": lambda: tune_boosted(train, boosted_grid or profile.BOOSTED_GRID),
+    }
+    with ThreadPoolExecutor(len(names)) as pool:
+        return list(pool.map(lambda name: ways[name](), names))
 
 
 def train_test_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,36 +115,31 @@ def fit_lasso_job(spark: SparkSession, data_dir: str, alpha: float = profile.LAS
     return _fitted_values(models.fit_lasso(df, alpha), df)
 
 
-def _tuned_test_predictions(spark, data_dir, name, grid=None) -> DataFrame:
+def _tuned_test_predictions(spark, data_dir, name, **grids) -> DataFrame:
     rows = split_rows(spark, data_dir)
-    train = rows.filter(F.col("part") == "train")
-    test = rows.filter(F.col("part") == "test")
-    kwargs = {"forest_grid": grid} if name == "forest" else {"boosted_grid": grid}
-    fam = models.family(name, **kwargs)
-    result = tuned(spark, data_dir, train, fam)
-    return _fitted_values(result.model, test)
+    (result,) = tune(rows.filter("part = 'train'"), [name], **grids)
+    return _fitted_values(result.model, rows.filter("part = 'test'"))
 
 
 def fit_random_forest_job(spark: SparkSession, data_dir: str, grid=None) -> DataFrame:
     """Test-part predictions of the cross-validated random forest."""
-    return _tuned_test_predictions(spark, data_dir, "forest", grid)
+    return _tuned_test_predictions(spark, data_dir, "forest", forest_grid=grid)
 
 
 def fit_boosted_trees_job(spark: SparkSession, data_dir: str, grid=None) -> DataFrame:
     """Test-part predictions of the cross-validated gradient-boosted trees."""
-    return _tuned_test_predictions(spark, data_dir, "boosted", grid)
+    return _tuned_test_predictions(spark, data_dir, "boosted", boosted_grid=grid)
 
 
 def grid_search_cv_job(spark: SparkSession, data_dir: str, forest_grid=None, boosted_grid=None) -> DataFrame:
     """Mean and population std of the fold RMSEs of every grid point, winner per family."""
     rows = split_rows(spark, data_dir)
-    train = rows.filter(F.col("part") == "train")
-    out = []
-    for name in ("linear", "forest", "boosted"):
-        fam = models.family(name, forest_grid=forest_grid, boosted_grid=boosted_grid)
-        res = tuned(spark, data_dir, train, fam)
-        for i, labels in enumerate(res.labels):
-            out.append((name, labels, float(res.avg[i]), float(res.std[i]), i == res.best_index))
+    out = [
+        (res.family, labels, res.avg[i], res.std[i], i == res.best_index)
+        for res in tune(rows.filter("part = 'train'"), ["linear", "forest", "boosted"], forest_grid, boosted_grid)
+        for i, labels in enumerate(res.labels)
+    ]
+    rows.unpersist()
     return spark.createDataFrame(
         out, "family string, params map<string,string>, cv_rmse_mean double, cv_rmse_std double, chosen boolean"
     )
@@ -163,14 +156,12 @@ def train_select(spark: SparkSession, data_dir: str, forest_grid=None, boosted_g
     Returns the leaderboard DataFrame, the winning model and its saved path.
     """
     rows = split_rows(spark, data_dir)
-    train = rows.filter(F.col("part") == "train")
-    test = rows.filter(F.col("part") == "test")
+    test = rows.filter("part = 'test'")
     results = []
-    for name, model_name in (("linear", "linear"), ("forest", "forest"), ("boosted", "boosted")):
-        fam = models.family(name, forest_grid=forest_grid, boosted_grid=boosted_grid)
-        res = tuned(spark, data_dir, train, fam)
+    for res in tune(rows.filter("part = 'train'"), ["linear", "forest", "boosted"], forest_grid, boosted_grid):
         m = _test_metrics(res.model, test)
-        results.append((model_name, m["rmse"], m["mae"], m["r2"], res.labels[res.best_index], res.model))
+        results.append((res.family, m["rmse"], m["mae"], m["r2"], res.labels[res.best_index], res.model))
+    rows.unpersist()
     best = min(range(len(results)), key=lambda i: (results[i][1], i))
     path = save_to or scratch_path(spark, "model")
     results[best][5].write().overwrite().save(path)
@@ -198,28 +189,26 @@ def model_roundtrip_job(spark: SparkSession, data_dir: str, forest_grid=None, bo
 
 
 def model_comparison_job(spark: SparkSession, data_dir: str, forest_grid=None, boosted_grid=None,
-                         ridge_alphas=None, lasso_alphas=None) -> DataFrame:
-    """Leaderboard of five families: test metrics, CV error, its spread and the gap."""
+                         ridge_alphas=None, lasso_alphas=None, out_path: Optional[str] = None) -> DataFrame:
+    """Leaderboard of five families: test metrics, CV error, its spread and the gap; written and read back."""
     rows = split_rows(spark, data_dir)
-    train = rows.filter(F.col("part") == "train")
-    test = rows.filter(F.col("part") == "test")
-    n, s = models.label_stats(train)
-    names = [("LinearRegression", "linear"), ("Ridge", "ridge"), ("Lasso", "lasso"), ("RandomForest", "forest"), ("BoostedTrees", "boosted")]
+    test = rows.filter("part = 'test'")
+    names = {"linear": "LinearRegression", "ridge": "Ridge", "lasso": "Lasso", "forest": "RandomForest", "boosted": "BoostedTrees"}
     out = []
-    for model_name, fam_name in names:
-        fam = models.family(fam_name, forest_grid=forest_grid, boosted_grid=boosted_grid, n=n, label_std=s,
-                            ridge_alphas=ridge_alphas, lasso_alphas=lasso_alphas)
-        res = tuned(spark, data_dir, train, fam)
+    for res in tune(rows.filter("part = 'train'"), list(names), forest_grid, boosted_grid, ridge_alphas, lasso_alphas):
         m = _test_metrics(res.model, test)
-        cv_mean, cv_std = float(res.avg[res.best_index]), float(res.std[res.best_index])
-        alpha = float(res.labels[res.best_index]["alpha"]) if fam_name in ("ridge", "lasso") else None
-        out.append((model_name, m["rmse"], m["mae"], m["r2"], cv_mean, cv_std, cv_mean - m["rmse"], alpha))
+        cv_mean, cv_std = res.avg[res.best_index], res.std[res.best_index]
+        alpha = res.labels[res.best_index].get("alpha")
+        out.append((names[res.family], m["rmse"], m["mae"], m["r2"], cv_mean, cv_std, cv_mean - m["rmse"], float(alpha) if alpha else None))
+    rows.unpersist()
     board = spark.createDataFrame(
         out,
         "Model string, RMSE double, MAE double, R2 double, CV_RMSE_Mean double, CV_RMSE_Std double, "
         "Generalization_Gap double, Best_Alpha double",
     )
-    return board.select("Model", *[F.bround(c, 3).alias(c) for c in board.columns[1:]])
+    path = out_path or scratch_path(spark, "leaderboard")
+    board.select("Model", *[F.bround(c, 3).alias(c) for c in board.columns[1:]]).coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def predict_clipped_job(spark: SparkSession, data_dir: str, model=None) -> DataFrame:
