@@ -9,11 +9,12 @@ shared folder on the way, which also cuts the lineage between stages.
 
 from typing import Optional
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mixlab import profile
 from mixlab.operators import clean, features, files, harmonize, reports
+from mixlab.plans.landing import harmonize_source_job, written_log
 from mixlab.session import scratch_path
 from mixlab.sources import store
 from mixlab.sources.tables import lab_sources, landed_files, mix_tests, raw_records, sheet_cells
@@ -23,7 +24,7 @@ TRAINING_COLUMNS = ["id", *profile.FEATURES, profile.LABEL]
 
 
 def harmonised_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return harmonize.harmonize_source(raw_records(spark, data_dir), landed_files(spark, data_dir))
+    return harmonize_source_job(spark, data_dir)
 
 
 def harmonised_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,47 +82,45 @@ def read_training_rows(spark: SparkSession, data_dir: str, table_name: Optional[
 def ingest_report(spark: SparkSession, data_dir: str, out_dir: Optional[str] = None) -> DataFrame:
     """Per source: files fetched, usable files, rows harmonised, status; plus the overall success share.
 
-    Unusable archives (fetched, but no member qualifies) are written to a
-    quarantine table with their member lists; harmonised rows are written per source.
+    A file that cannot be used does not stop the others: it is listed in the table of
+    faults with the reason, and all rows of usable files are written, by source.
     """
-    base = out_dir.rstrip("/") if out_dir else None
-    sources = lab_sources(spark, data_dir)
-    landed = landed_files(spark, data_dir)
-    chosen = files.pick_archive_member(landed, sources)
-    quarantine = chosen.filter(F.col("member").isNull()).join(landed.select("file_id", "members"), "file_id")
-    quarantine.write.mode("overwrite").parquet(f"{base}/quarantine" if base else scratch_path(spark, "quarantine-archives"))
-    ok = landed.join(chosen.select("file_id", "member"), "file_id", "left").withColumn(
+    to = (lambda name: f"{out_dir.rstrip('/')}/{name}") if out_dir else (lambda name: scratch_path(spark, name))
+    sources, landed, raw = lab_sources(spark, data_dir), landed_files(spark, data_dir), raw_records(spark, data_dir)
+    chosen = files.pick_archive_member(landed, sources).select("file_id", "member")
+    fetched = landed.join(chosen, "file_id", "left").withColumn(
         "ok", (F.col("http_status") == 200) & (F.col("members").isNull() | F.col("member").isNotNull())
     )
-    per_files = ok.groupBy("source_name").agg(
-        F.count(F.lit(1)).alias("files"), F.count_if("ok").alias("ok_files")
-    )
-    sheets = harmonised_sheets(spark, data_dir).persist()
-    extracted = reports.extract_pdf_mixes(sheet_cells(spark, data_dir), landed).persist()
-    harmonised = sheets.unionByName(harmonize.harmonize_reports(extracted), allowMissingColumns=True)
-    harmonised.write.mode("overwrite").partitionBy("Source").parquet(
-        f"{base}/harmonised" if base else scratch_path(spark, "harmonised")
-    )
-    docs = extracted
-    layout = sources.select("source_name", "layout")
-    sheet_rows = sheets.groupBy(F.col("Source").alias("source_name")).agg(F.count(F.lit(1)).alias("sheet_rows"))
-    doc_rows = docs.groupBy(F.col("Source").alias("source_name")).agg(F.count(F.lit(1)).alias("doc_rows"))
-    out = (
-        sources.select("source_name")
-        .join(layout, "source_name")
-        .join(per_files, "source_name", "left")
-        .join(sheet_rows, "source_name", "left")
-        .join(doc_rows, "source_name", "left")
-    )
-    rows_out = F.when(F.col("layout") == "pdf", F.coalesce("doc_rows", F.lit(0))).otherwise(F.coalesce("sheet_rows", F.lit(0)))
-    out = out.select(
-        "source_name",
-        F.coalesce("files", F.lit(0)).cast("long").alias("files"),
-        F.coalesce("ok_files", F.lit(0)).cast("long").alias("ok_files"),
-        rows_out.cast("long").alias("rows_out"),
-    )
+    log, _ = written_log(spark, data_dir, to("mapping-log"))
+    extracted = _written(reports.extract_pdf_mixes(sheet_cells(spark, data_dir), landed), spark, "reports", to("reports"))
+    file_faults(fetched, log, extracted).write.mode("overwrite").parquet(to("faults"))
+    rows = harmonize.harmonize_source(raw, log).unionByName(harmonize.harmonize_reports(extracted), allowMissingColumns=True)
+    path = to("harmonised")
+    rows.write.mode("overwrite").partitionBy("Source").parquet(path)
+    sheet_rows = spark.read.schema(rows.schema).parquet(path).filter("file_id IS NOT NULL")
+    per_source = [
+        fetched.groupBy("source_name").agg(F.count("*").alias("files"), F.count_if("ok").alias("ok_files")),
+        sheet_rows.groupBy(F.col("Source").alias("source_name")).agg(F.count("*").alias("sheet_rows")),
+        extracted.groupBy(F.col("Source").alias("source_name")).agg(F.count("*").alias("doc_rows")),
+    ]
+    out = sources.select("source_name", "layout")
+    for counts in per_source:
+        out = out.join(counts, "source_name", "left")
+    rows_out = F.when(F.col("layout") == "pdf", F.col("doc_rows")).otherwise(F.col("sheet_rows"))
+    counted = out.select("source_name", *[F.coalesce(c, F.lit(0)).cast("long").alias(n) for n, c in
+                                          {"files": F.col("files"), "ok_files": F.col("ok_files"), "rows_out": rows_out}.items()])
     status = F.when(F.col("rows_out") > 0, "ok").when(F.col("ok_files") > 0, "empty").otherwise("failed")
-    out = out.withColumn("status", status)
-    n_sources = sources.count()
-    share = out.agg(F.count_if(F.col("status") == "ok").alias("k")).collect()[0]["k"] / n_sources if n_sources else None
-    return out.withColumn("success_share", F.lit(share).cast("double"))
+    # One row per provider of the catalogue, so one task can hold them all.
+    share = F.avg((F.col("status") == "ok").cast("double")).over(Window.partitionBy(F.lit(1)))
+    return counted.withColumn("status", status).withColumn("success_share", share)
+
+
+def file_faults(fetched: DataFrame, log: DataFrame, extracted: DataFrame) -> DataFrame:
+    """Files and reports that give no rows: ``source_name``, ``file``, ``reason`` and what the reason is about."""
+    file_id = F.col("file_id").cast("string").alias("file")
+    lost = fetched.filter("http_status <> 200").select("source_name", file_id, F.lit("not fetched").alias("reason"), F.array(F.col("http_status").cast("string")).alias("details"))
+    no_table = fetched.filter("http_status = 200 AND NOT ok").select("source_name", file_id, F.lit("archive without a usable table"), "members")
+    reason = F.when(F.size("clashing") > 0, "several headers for one column").otherwise("no strength column")
+    unreadable = log.filter("NOT usable").select("source_name", file_id, reason, F.when(F.size("clashing") > 0, F.col("clashing")).otherwise(F.col("dropped")))
+    reports_left_out = harmonize.clashing_reports(extracted).select("Source", "doc", F.lit("several headers for one column"), "clashing")
+    return lost.union(no_table).union(unreadable).union(reports_left_out)

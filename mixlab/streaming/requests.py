@@ -27,6 +27,8 @@ REQUEST_SCHEMA = (
     "user_id string, client_ip string, body string"
 )
 
+USAGE_SCHEMA = "id bigint, timestamp timestamp_ntz, endpoint string, user_type string, ip_address string, user_id string"
+
 
 def request_stream(spark: SparkSession, source: str, max_files_per_trigger: Optional[int] = None) -> DataFrame:
     """Request rows arriving as Parquet files in ``source``, each request once."""
