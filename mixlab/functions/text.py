@@ -40,6 +40,12 @@ def camel_case(name) -> Column:
     return F.when(n.contains("_"), joined).otherwise(first_up)
 
 
+def model_style(name: str) -> str:
+    """``camel_case`` of one column name of a table."""
+    pieces = name.lower().split("_") if "_" in name else [name]
+    return "".join(p[:1].upper() + p[1:] for p in pieces)
+
+
 def match_key(name) -> Column:
     """Loose form of a column name: lower-case without spaces, '_' and '-'."""
     return F.regexp_replace(F.lower(col_of(name)), r"[ _-]", "")

@@ -9,10 +9,11 @@ them to pick from. Every pass is a partial aggregation; no row is shuffled.
 
 from math import ceil, floor
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixlab.functions.numeric import null_nan
+from mixlab.session import scratch_path
 
 #: The most values of a column that one task holds.
 MOST_VALUES = 1 << 20
@@ -108,3 +109,38 @@ def _pick_or_cut(at: tuple, low, high, below: int, inside: int, most: int) -> Co
 
 def _counts(column: Column, a: float, b: float) -> Column:
     return F.array(F.count_if(column < a), F.count_if(column <= a), F.count_if(column < b), F.count_if(column <= b))
+
+
+def group_medians(df: DataFrame, keys: list, value: str, buckets: int = 1024) -> DataFrame:
+    """Exact median of ``value`` in every group: the keys, ``n`` and ``median``.
+
+    Equal values are counted first. The two middle positions of all groups then close in on
+    their values together: each pass counts the values of a group in ``buckets`` equal ranges
+    and goes on in the one that holds the position. No task holds the values of a group.
+    NULL and NaN are missing; a group without values has no row.
+    """
+    named = df.select(*keys, null_nan(value).alias("v")).filter("v IS NOT NULL")
+    counts = _written(named.groupBy(*keys, "v").agg(F.count("*").alias("c")), "value-counts")
+    sizes = counts.groupBy(*keys).agg(F.sum("c").alias("n"), F.min("v").alias("low"), F.max("v").alias("high"))
+    middle = F.explode(F.array(F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1)).alias("rank")
+    spans = _written(sizes.select(*keys, "n", "low", "high", middle).withColumn("half", F.monotonically_increasing_id()), "medians")
+    found = spans.filter("low = high")
+    while not (wide := spans.filter("low < high")).isEmpty():
+        here = [F.col(f"w.{k}").eqNullSafe(F.col(f"c.{k}")) for k in keys]
+        inside = wide.alias("w").join(counts.alias("c"), [*here, F.col("v").between(F.col("low"), F.col("high"))])
+        # Halves first: the width of a range may itself be too large for a double.
+        part = F.floor((F.col("v") / 2 - F.col("low") / 2) / (F.col("high") / 2 - F.col("low") / 2) * buckets)
+        ranges = inside.groupBy("half", "rank", part.alias("part")).agg(
+            F.sum("c").alias("c"), F.min("v").alias("low"), F.max("v").alias("high"), *[F.first(F.col(f"w.{k}")).alias(k) for k in keys], F.first("n").alias("n")
+        )
+        upto = F.sum("c").over(Window.partitionBy("half").orderBy("part"))
+        hit = ranges.withColumn("upto", upto).filter("rank <= upto AND rank > upto - c")
+        spans = _written(hit.select(*keys, "n", "low", "high", (F.col("rank") - F.col("upto") + F.col("c")).alias("rank"), "half"), "medians")
+        found = found.union(spans.filter("low = high"))
+    return found.groupBy(*keys).agg(F.first("n").alias("n"), (F.sum(F.col("low") / 2)).alias("median"))
+
+
+def _written(df: DataFrame, name: str) -> DataFrame:
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mixlab import profile
 from mixlab.functions.numeric import null_nan
-from mixlab.operators import clean, features, rules, stats
+from mixlab.operators import clean, features, labs, rules, stats
 from mixlab.operators.numbering import number_rows as dense_numbers
 from mixlab.sources.tables import mix_tests
 
@@ -239,3 +239,13 @@ def source_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("kept").cast("long"),
         F.try_divide(F.col("kept").cast("double"), F.col("distinct_tests")).alias("kept_share"),
     )
+
+
+def cross_lab_repeats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair of labs, how many measurements one repeats from the other."""
+    return labs.cross_lab_repeats(mix_tests(spark, data_dir))
+
+
+def strength_gain_by_age_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median strength per lab and age band, and relative to the lab's strength at 28 days."""
+    return labs.strength_gain_by_age(mix_tests(spark, data_dir))

@@ -6,6 +6,7 @@ least-squares pipeline on the engineered table of the same folder and reuse
 it in the session for as long as the table stays the same.
 """
 
+import warnings
 from concurrent.futures import ThreadPoolExecutor
 from typing import Dict, List, Optional, Sequence
 
@@ -15,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixlab import profile
-from mixlab.operators import models, scoring
-from mixlab.operators.tuning import tune_boosted, tune_forest
+from mixlab.functions.text import model_style
+from mixlab.operators import drift, models, scoring
+from mixlab.operators.features import add_absent_base
+from mixlab.operators.tuning import tune_boosted, tune_forest, unseen_fold_errors
 from mixlab.plans.lab_tests import engineered
 from mixlab.session import scratch_path
-from mixlab.sources.tables import mix_tests, model_scores
+from mixlab.sources.tables import lab_sources, mix_tests, model_scores
 
 _MODELS: Dict[tuple, PipelineModel] = {}
 
@@ -318,3 +321,37 @@ def error_by_source_job(spark: SparkSession, data_dir: str, model=None) -> DataF
     """Model error per lab over labelled lab tests, to find labs the model serves badly."""
     errors = scoring.row_errors(mix_tests(spark, data_dir), _model(spark, data_dir, model))
     return scoring.error_by_source(errors)
+
+
+def input_importance_job(spark: SparkSession, data_dir: str, model=None, seed: int = profile.SEED) -> DataFrame:
+    """How much the model's error rises when the values of one input change places at random."""
+    return drift.input_importance(mix_tests(spark, data_dir), _model(spark, data_dir, model), seed)
+
+
+def unseen_lab_error_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error per lab of boosted trees fitted on other labs only; a lab's fold follows its place in the catalogue."""
+    sources = lab_sources(spark, data_dir).select(F.col("source_name").alias("Source"), F.pmod("source_rank", F.lit(profile.CV_FOLDS)).alias("fold"))
+    rows = engineered(mix_tests(spark, data_dir)).join(sources, "Source", "left").fillna(0, ["fold"]).persist(StorageLevel.MEMORY_AND_DISK)
+    return unseen_fold_errors(rows)
+
+
+def score_foreign_table(spark: SparkSession, df: DataFrame, model, out_path: Optional[str] = None) -> DataFrame:
+    """Any mix table with its floored predictions; the scored table is written and read back.
+
+    Columns are matched by their names in the model's style (``fly_ash`` is ``FlyAsh``) and keep
+    their own names. Base columns that the table lacks count as missing, with a warning.
+    """
+    names = {c: model_style(c) for c in df.columns}
+    used = [c for c in df.columns if names[c] in profile.FEATURES]
+    twice = {names[c] for c in used if [names[d] for d in used].count(names[c]) > 1}
+    if twice:
+        raise ValueError(f"several columns stand for {sorted(twice)}")
+    absent = [c for c in profile.BASE if c not in names.values()]
+    if absent:
+        warnings.warn(f"scored without {absent}", stacklevel=2)
+    row = F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("__row")
+    inputs = df.select(row, *[F.col(f"`{c}`").cast("double").alias(names[c]) for c in used])
+    scored = scoring.predict_clipped(add_absent_base(inputs), model)
+    path = out_path or scratch_path(spark, "scored")
+    scored.select("__row.*", "Predicted_Strength").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

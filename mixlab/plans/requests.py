@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixlab import profile
+from mixlab.operators import drift, rules
 from mixlab.operators import requests as req
-from mixlab.operators import rules
+from mixlab.plans.lab_tests import engineered
 from mixlab.plans.modelling import _model
 from mixlab.session import scratch_path
 from mixlab.sources import requests as bodies
-from mixlab.sources.tables import score_requests, usage_logs
+from mixlab.sources.tables import mix_tests, score_requests, usage_logs
 
 CONTRACT_COLUMNS = ["request_id", "sample_no", "accepted", "violations", *profile.BASE]
 
@@ -92,3 +93,12 @@ def approx_distinct_users(spark: SparkSession, data_dir: str, rsd: float = 0.01)
     return usage_logs(spark, data_dir).agg(
         F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate")
     )
+
+
+def input_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and input, how far accepted request samples have moved from the training data."""
+    once = score_requests(spark, data_dir).dropDuplicates(["request_id"])
+    samples = bodies.explode_samples(bodies.parse_bodies(once), keep=("request_id", "endpoint", "received_at"))
+    utc = F.convert_timezone(None, F.lit("UTC"), F.col("received_at").cast("timestamp_ntz"))
+    accepted = rules.enforce_contract(samples).filter("accepted").withColumn("month", F.trunc(utc, "month"))
+    return drift.input_drift(engineered(mix_tests(spark, data_dir)), accepted)
