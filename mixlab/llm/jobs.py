@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixlab.llm import partial_matching, toxicity
+from mixlab.llm.clustering import cluster_vectors
 from mixlab.llm.exact_dedup import exact_duplicates
 from mixlab.llm.language import identify
 from mixlab.llm.near_dedup import near_duplicates
@@ -17,7 +18,9 @@ from mixlab.llm.packing import pack_sequences
 from mixlab.llm.pieces import encode_documents
 from mixlab.llm.pseudonyms import pseudonymize
 from mixlab.llm.secret_scan import find_secrets, listed
+from mixlab.llm.spelling import count_words, spelling_variants
 from mixlab.llm.tables import read
+from mixlab.llm.warc import archive_pages
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,3 +98,18 @@ def disguised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every page, learned from the documents whose language is known."""
     return identify(read(spark, data_dir, "pages"), read(spark, data_dir, "documents").select("lang", "text"))
+
+
+def word_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of all documents with the forms they are misspellings of; one in 97 loses a letter to have some to find."""
+    return spelling_variants(count_words(read(spark, data_dir, "documents"), least_length=5, least_count=3, misspelt=97))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All vectors of 64 finite components in 16 clusters."""
+    return cluster_vectors(read(spark, data_dir, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages from WARC archives with an index, equal payloads stored once."""
+    return archive_pages(read(spark, data_dir, "pages"))
