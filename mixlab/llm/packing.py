@@ -20,6 +20,7 @@ import os
 import re
 from collections import deque
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 from mixlab.llm.batches import map_rows
 
 ID_BYTES = 4
-#: Words whose ids a task keeps at once.
+#: Words whose ids a worker process keeps at once.
 KNOWN_WORDS = 600_000
 WORDS_AT_ONCE = 1000
 TEXTS_AT_ONCE = 256
@@ -57,13 +58,14 @@ def for_letters(tokenizer_json: str) -> str:
     return json.dumps(config | {"normalizer": None})
 
 
+@lru_cache(maxsize=1)
 def word_encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
     """A function from texts to their ids as little-endian unsigned 32-bit integers.
 
     For tokenizers that lower-case, treat any run of white space as one separator,
     and part letters from punctuation: the ids of a text are then those of its words.
     New words are encoded many at once, with a word between them whose id marks
-    where they end.
+    where they end. The tasks of one worker process share the words learned.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
     from tokenizers import Tokenizer

@@ -2,9 +2,9 @@
 
 A text is its bytes, A-Z as a-z, and an end. Each byte is predicted from the ``ORDER``
 bytes before it, across the borders of words: the model counts how often every byte
-followed every context in the corpus, gives up ``DISCOUNT`` of each count, and shares
-out what it gave up by the chances after the next shorter context, down to equal
-chances for all bytes. The chances of all bytes at a place add up to one, and the
+followed every context in the corpus and gives up ``DISCOUNT`` of each count. What it gave
+up is the chance to escape to the next shorter context, from whose bytes those already seen
+are excluded, and so on down to equal chances for all bytes. The chances of all bytes at a place add up to one, and the
 code lengths of a text's bytes add up to its score.
 
 Contexts are kept exactly and are never all in one place. Texts are read in blocks; the
@@ -33,10 +33,12 @@ from mixlab.llm.tables import stored
 
 ORDER, SHORT = 5, 2
 DISCOUNT = 0.8
+#: The least that bytes not seen after a context can have in all; guards against rounding.
+LEAST = 1e-12
 #: Stands before and after each text; UTF-8 never has this byte.
 END = b"\xff"
 BYTES_AT_ONCE = 1 << 20
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32, END[0]]] = True
 
@@ -86,22 +88,27 @@ def dealt(keys: np.ndarray, words: int, owners: int) -> tuple[np.ndarray, np.nda
     return order, np.searchsorted(owner[order], np.arange(owners + 1, dtype=np.uint64))
 
 
-def blended(seen: np.ndarray, counts: np.ndarray, asked: np.ndarray, chance: np.ndarray, orders: range) -> np.ndarray:
-    """The chance of each asked key's last byte after contexts of the last of ``orders``.
+def chances_after(keys: np.ndarray, counts: np.ndarray, chance: np.ndarray, orders: range) -> np.ndarray:
+    """The chance of each key's last byte after contexts of the last of ``orders``.
 
-    ``chance`` is that after contexts one shorter than the first of them.
+    Keys with a count were seen in the corpus that often. ``chance`` is that after contexts one
+    shorter than the first of ``orders``. A context keeps a part of its chances for the bytes
+    that never followed it. They share it in proportion to their chances after the shorter
+    context, from which the bytes seen here are excluded.
     """
-    seen, counts = seen[counts > 0], counts[counts > 0]
-    for order in orders if len(seen) else ():
-        keys, n = summed([last_bytes(seen, order + 1)], [counts])
-        contexts, at = np.unique(keys >> np.uint64(8), return_inverse=True)
-        total, kinds = np.bincount(at, n), np.bincount(at)
-        wanted = last_bytes(asked, order + 1)
-        key = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    learned = counts > 0
+    for order in orders if learned.any() else ():
+        wanted = last_bytes(keys, order + 1)
+        seen, first, at = np.unique(wanted[learned], return_index=True, return_inverse=True)
+        n = np.bincount(at, counts[learned])
+        contexts, of = np.unique(seen >> np.uint64(8), return_inverse=True)
+        total, kinds = np.bincount(of, n), np.bincount(of)
+        others = np.maximum(1 - np.bincount(of, chance[learned][first]), LEAST)
+        key = np.minimum(np.searchsorted(seen, wanted), len(seen) - 1)
         context = np.minimum(np.searchsorted(contexts, wanted >> np.uint64(8)), len(contexts) - 1)
-        own = np.where(keys[key] == wanted, n[key] - DISCOUNT, 0)
+        escaped = DISCOUNT * kinds[context] / total[context] * chance / others[context]
         known = contexts[context] == wanted >> np.uint64(8)
-        chance = np.where(known, (own + DISCOUNT * kinds[context] * chance) / total[context], chance)
+        chance = np.where(seen[key] == wanted, (n[key] - DISCOUNT) / total[context], np.where(known, escaped, chance))
     return chance
 
 
@@ -151,6 +158,11 @@ def read_blocks(docs: DataFrame, owners: int) -> DataFrame:
     return map_rows(docs, step, "block long, owner int, ids array<long>, trains array<boolean>, data binary, counts binary")
 
 
+def kind_of(owner: int, owners: int) -> type:
+    """Bytes are many and their chances estimates; the counts of words are exact."""
+    return np.float32 if owner < owners else np.float64
+
+
 def short_contexts(places: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """All bytes after up to ``SHORT`` others as keys, and how often each occurs in the corpus."""
 
@@ -176,13 +188,14 @@ def score_keys(keys: DataFrame, owners: int, short: tuple[np.ndarray, np.ndarray
         distinct, at = np.unique(np.concatenate(some), return_inverse=True)
         n = np.bincount(at, np.concatenate(counts), len(distinct))
         if owner < owners:
-            chance = blended(*short, distinct, np.full(len(distinct), 1 / 256), range(SHORT + 1))
-            values = np.log10(blended(distinct, n, distinct, chance, range(SHORT + 1, ORDER + 1)))
+            both = np.concatenate([short[0], distinct])
+            chance = chances_after(both, np.append(short[1], np.zeros(len(distinct), int)), np.full(len(both), 1 / 256), range(SHORT + 1))
+            values = np.log10(chances_after(distinct, n, chance[len(short[0]) :], range(SHORT + 1, ORDER + 1)))
             out = []
         else:
             values = np.log10(n + 1)
             out = [(None, owner, None, int((n > 0).sum()), int(n.sum()))]
-        scores = np.split(values.astype(np.float32)[at], np.cumsum([len(k) for k in some])[:-1])
+        scores = np.split(values.astype(kind_of(owner, owners))[at], np.cumsum([len(k) for k in some])[:-1])
         return out + [(block, owner, s.tobytes(), None, None) for block, s in zip(blocks, scores)]
 
     def step(batches: Iterator[list[list]]) -> Iterator[list[tuple]]:
@@ -244,7 +257,7 @@ def score_documents(docs: DataFrame, train: Column, id_col: str = "doc_id", text
                     chunks, scores = [], {}
                 current = block
                 if owner is not None:
-                    scores[owner] = np.frombuffer(data, np.float32)
+                    scores[owner] = np.frombuffer(data, kind_of(owner, owners))
                     continue
                 found = places_and_words(unpacked(data, np.uint8).tobytes().split(END))
                 chunks.append((ids, trains, [(*distinct_with_places(k), text) for k, text in found]))

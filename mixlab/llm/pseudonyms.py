@@ -39,6 +39,8 @@ SYLLABLES = {
     "latin": "ba,be,do,ka,le,li,lo,ma,mi,na,ne,no,ra,ri,ro,sa,se,ta,ti,va".split(","),
     "cyrillic": "ба,бе,до,ка,ле,ли,ло,ма,ми,на,не,но,ра,ри,ро,са,се,та,ти,ва".split(","),
 }
+#: Attempts to find a free surrogate as long as the entity, and how much longer it can then become.
+SAME_LENGTH, MOST_LONGER = 4, 8
 ENDINGS = {("latin", True): "n", ("latin", False): "na", ("cyrillic", True): "н", ("cyrillic", False): "на"}
 
 
@@ -82,8 +84,8 @@ def with_check_digit(card: Column) -> Column:
     return F.concat(F.substring(card, F.lit(1), F.length(card) - 1), ((10 - total % 10) % 10).cast("string"))
 
 
-def renamed(entity: Column, digest: Column) -> Column:
-    """New names after the same title."""
+def renamed(entity: Column, digest: Column, longer: Column) -> Column:
+    """New names after the same title, ``longer`` by some syllables."""
     title = F.regexp_extract(entity, rf"^(?:{MALE}|{FEMALE})\.? ", 0)
     words = F.split(F.regexp_replace(entity, rf"^(?:{MALE}|{FEMALE})\.? ", ""), " ")
 
@@ -92,6 +94,7 @@ def renamed(entity: Column, digest: Column) -> Column:
 
         def name(_: Column, i: Column) -> Column:
             parts = [F.get(syllables, number(digest, i * 4 + k) % len(SYLLABLES[script])) for k in range(4)]
+            parts += [F.when(longer > k, F.get(syllables, number(digest, i * 4 + k + 32) % len(SYLLABLES[script]))).otherwise("") for k in range(MOST_LONGER)]
             return F.initcap(F.concat(*parts, F.lit(ENDINGS[script, male])))
 
         return F.array_join(F.transform(words, name), " ")
@@ -103,41 +106,47 @@ def renamed(entity: Column, digest: Column) -> Column:
     )
 
 
-def surrogate(kind: Column, entity: Column, digest: Column) -> Column:
+def surrogate(kind: Column, entity: Column, digest: Column, longer: Column) -> Column:
+    """The entity's replacement; names and addresses are ``longer`` by so many syllables or letters."""
     octets = F.concat_ws(".", *[number(digest, F.lit(k)).cast("string") for k in range(4)])
     top = F.substring_index(entity, ".", -1)
-    mail = F.concat(respelled(F.substring(entity, F.lit(1), F.length(entity) - F.length(top)), digest), top)
+    more = F.substring(F.translate(digest, "0123456789", "ghijklmnop"), F.lit(100), longer)
+    mail = F.concat(more, respelled(F.substring(entity, F.lit(1), F.length(entity) - F.length(top)), digest), top)
     return (
         F.when(kind == "mail", mail)
         .when(kind == "network", octets)
         .when(kind == "card", with_check_digit(respelled(entity, digest)))
-        .when(kind == "name", renamed(entity, digest))
+        .when(kind == "name", renamed(entity, digest, longer))
         .otherwise(respelled(entity, digest))
     )
 
 
 def assign(entities: DataFrame, key: str) -> DataFrame:
-    """``entities`` (entity) with their surrogates, different for different identities."""
+    """``entities`` (entity) with their surrogates, different for different identities.
+
+    Identities whose surrogate is taken try again. Short names and addresses run out, so after
+    ``SAME_LENGTH`` attempts theirs grow with every further one.
+    """
     kind = kind_of(F.col("entity"))
     known = stored(entities.select("entity", kind.alias("kind")).withColumn("id", identity(F.col("kind"), F.col("entity"))), "entities")
     people = known.groupBy("kind", "id").agg(F.min("entity").alias("entity"))
     open_, done, attempt = people, [], 0
     while True:
         digest = F.sha2(F.concat_ws("\x1f", F.lit(key), "kind", "id", F.lit(str(attempt))), 512)
-        tried = open_.withColumn("digest", digest)
-        tried = tried.withColumn("new_id", identity(F.col("kind"), surrogate(F.col("kind"), F.col("entity"), F.col("digest"))))
+        tried = open_.withColumn("digest", digest).withColumn("longer", F.lit(min(MOST_LONGER, max(0, attempt + 1 - SAME_LENGTH))))
+        tried = tried.withColumn("new_id", identity(F.col("kind"), surrogate(F.col("kind"), F.col("entity"), F.col("digest"), F.col("longer"))))
         first = tried.groupBy("kind", "new_id").agg(F.min("id").alias("id")).join(people.select("kind", F.col("id").alias("new_id")), ["kind", "new_id"], "left_anti")
         taken = reduce(DataFrame.union, done).select("kind", "new_id") if done else None
         if taken is not None:
             first = first.join(taken, ["kind", "new_id"], "left_anti")
-        given = stored(tried.join(first, ["kind", "new_id", "id"]).select("kind", "id", "digest", "new_id"), "surrogates")
+        given = stored(tried.join(first, ["kind", "new_id", "id"]).select("kind", "id", "digest", "longer", "new_id"), "surrogates")
         done.append(given)
         open_ = stored(open_.join(given, ["kind", "id"], "left_anti"), "unassigned")
         if open_.isEmpty():
             break
         attempt += 1
-    digests = reduce(DataFrame.union, done).select("kind", "id", "digest")
-    return known.join(digests, ["kind", "id"]).select("entity", surrogate(F.col("kind"), F.col("entity"), F.col("digest")).alias("surrogate"))
+    digests = reduce(DataFrame.union, done).select("kind", "id", "digest", "longer")
+    return known.join(digests, ["kind", "id"]).select("entity", surrogate(F.col("kind"), F.col("entity"), F.col("digest"), F.col("longer")).alias("surrogate"))
 
 
 def pseudonymize(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -187,7 +187,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, sample_rows: int, sample
     """(text, toxic) of at most ``sample_rows`` documents with ``sample_chars`` characters in all, drawn by hashed id."""
     drawn = labels.select("doc_id", "toxic").dropna().orderBy(F.xxhash64("doc_id"), "toxic").limit(sample_rows)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(drawn), "doc_id")
-    sizes = texts.select("doc_id", F.length("text").alias("n")).toArrow().to_pandas().sort_values(["n", "doc_id"])
+    sizes = texts.select("doc_id", F.length("text").alias("n"), F.xxhash64("doc_id").alias("place")).toArrow().to_pandas().sort_values(["place", "doc_id"])
     fitting = sizes["doc_id"][sizes["n"].cumsum() <= sample_chars].unique().tolist()
     few = docs.sparkSession.createDataFrame([(i,) for i in fitting], "doc_id long")
     got = texts.join(F.broadcast(few), "doc_id").repartition(1)

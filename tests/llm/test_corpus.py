@@ -8,6 +8,7 @@ import os
 import random
 import re
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -208,7 +209,8 @@ def test_bytes_after_any_context_sum_to_one():
     (unseen, _), _ = partial_matching.places_and_words([b"quartz", b"the"])
     contexts = np.concatenate([keys, unseen]) >> np.uint64(8) << np.uint64(8)
     asked = (contexts[:, None] + np.arange(256, dtype=np.uint64)).ravel()
-    chances = partial_matching.blended(seen, n, asked, np.full(len(asked), 1 / 256), range(partial_matching.ORDER + 1))
+    both, counts = np.append(seen, asked), np.append(n, np.zeros(len(asked), int))
+    chances = partial_matching.chances_after(both, counts, np.full(len(both), 1 / 256), range(partial_matching.ORDER + 1))[len(seen) :]
     assert chances.min() > 0 and chances.reshape(-1, 256).sum(1) == pytest.approx(1)
 
 
@@ -233,12 +235,16 @@ def test_scores_are_code_lengths_of_bytes_in_order(spark):
         counts.update(t[i - k : i + 1] for i in range(order, len(t)) for k in range(order + 1))
     after = {}
     for key, n in counts.items():
-        after.setdefault(key[:-1], []).append(n)
+        after.setdefault(key[:-1], {})[key] = n
 
+    @cache
     def chance(key):
         shorter = chance(key[1:]) if len(key) > 1 else 1 / 256
-        n = after.get(key[:-1])
-        return (max(counts[key] - discount, 0) + discount * len(n) * shorter) / sum(n) if n else shorter
+        seen = after.get(key[:-1])
+        if not seen or key in seen:
+            return (seen[key] - discount) / sum(seen.values()) if seen else shorter
+        excluded = sum(chance(k[1:]) if len(k) > 1 else 1 / 256 for k in seen)
+        return discount * len(seen) / sum(seen.values()) * shorter / (1 - excluded)
 
     got = {r.doc_id: r.score for r in partial_matching.score_documents(table(spark, texts), F.col("doc_id") < 40).collect()}
     for i, t in enumerate(coded):
@@ -246,6 +252,22 @@ def test_scores_are_code_lengths_of_bytes_in_order(spark):
     assert got[40] > got[41] + 10
 
 
+def test_short_addresses_never_run_out(spark):
+    """All 676 made-up addresses of one short form get surrogates of their own."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    mails = [f"{a}@{b}.com" for a in letters for b in letters]
+    got = pseudonymize(spark.createDataFrame([(i, f"to {m} now") for i, m in enumerate(mails)], "doc_id long, text string"), "key").collect()
+    new = {r.text.removeprefix("to ").removesuffix(" now") for r in got}
+    assert len(new) == len(mails) and not new & set(mails) and all(m.endswith(".com") and "@" in m for m in new)
+
+
+def test_sample_keeps_the_lengths_of_the_corpus(spark):
+    docs = table(spark, [sentence(i, 400 if i % 4 == 0 else 10) for i in range(400)])
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))
+    lengths = [len(r.text) for r in toxicity.labelled_sample(docs, labels, 400, 60_000).collect()]
+    assert sum(lengths) <= 60_000 and 0.1 < np.mean([n > 1000 for n in lengths]) < 0.4
+
+
 def test_pieces_equal_the_library(spark, odd):
     import sentencepiece
 
