@@ -64,8 +64,8 @@ def word_encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
 
     For tokenizers that lower-case, treat any run of white space as one separator,
     and part letters from punctuation: the ids of a text are then those of its words.
-    New words are encoded many at once, with a word between them whose id marks
-    where they end. The tasks of one worker process share the words learned.
+    New words are encoded many at once. Words of letters end where the vocabulary's suffix for
+    that is; between others, and in vocabularies without one, stands a word whose id marks the ends. The tasks of one worker process share the words learned.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
     from tokenizers import Tokenizer
@@ -73,6 +73,22 @@ def word_encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
     whole, letters = Tokenizer.from_str(tokenizer_json), Tokenizer.from_str(for_letters(tokenizer_json))
     (mark,) = whole.encode(MARK, add_special_tokens=False).ids
     known: dict[str, bytes] = {}
+    suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
+    closing = np.zeros(whole.get_vocab_size(), bool)
+    if suffix:
+        closing[[i for token, i in whole.get_vocab().items() if token.endswith(suffix)]] = True
+
+    def learn_letters(words: list[str]) -> None:
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            some = words[at : at + WORDS_AT_ONCE]
+            (got,) = letters.encode_batch_fast([" ".join(some)], add_special_tokens=False)
+            ids = np.array(got.ids, "<u4")
+            ends = ((np.flatnonzero(closing[ids]) + 1) * ID_BYTES).tolist()
+            if len(ends) == len(some):
+                data = ids.tobytes()
+                known.update(zip(some, map(data.__getitem__, map(slice, [0, *ends], ends))))
+            else:
+                learn(letters, some)
 
     def learn(tokenizer: Tokenizer, words: list[str]) -> None:
         for at in range(0, len(words), WORDS_AT_ONCE):
@@ -85,7 +101,7 @@ def word_encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
 
     def add(new: set[str]) -> None:
         plain = {w: m for w in new if (m := PLAIN_WORD.fullmatch(w))}
-        learn(letters, list({m[1] for m in plain.values()}.difference(known)))
+        learn_letters(list({m[1] for m in plain.values()}.difference(known)))
         learn(whole, [w for w in new if w not in plain and MARK not in w] + list(PUNCTUATION))
         for word in new:
             if word in plain:
