@@ -4,6 +4,9 @@ Each job takes a session and the folder holding the input tables and returns
 a DataFrame; nothing is collected except small statistics.
 """
 
+import logging
+from typing import Optional
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +14,11 @@ from mixlab import profile
 from mixlab.functions.numeric import null_nan
 from mixlab.operators import clean, features, labs, rules, stats
 from mixlab.operators.numbering import number_rows as dense_numbers
+from mixlab.session import scratch_path
 from mixlab.sources.tables import mix_tests
 
+LOG = logging.getLogger(__name__)
+
 KEY_OUT = ["test_id", "Source"] + profile.BASE + [profile.LABEL]
 CLIP_OUT = ["test_id"] + profile.BASE + [profile.LABEL]
 
@@ -102,10 +108,18 @@ def iqr_filter_sequential_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.iqr_filter_sequential(prepared).select(*KEY_OUT)
 
 
-def clean_mixes_job(spark: SparkSession, data_dir: str, remove_outliers: bool = True) -> DataFrame:
-    """Cleaned lab tests, every mix_tests column."""
+def clean_mixes_job(spark: SparkSession, data_dir: str, remove_outliers: bool = True, out_path: Optional[str] = None) -> DataFrame:
+    """Cleaned lab tests, every mix_tests column; written and read back. Logs the columns with most missing values."""
     df = mix_tests(spark, data_dir)
-    return clean.clean_mixes(df, remove_outliers).select(*df.columns)
+    for row in clean.missing_profile(df).collect():
+        LOG.info("missing values: %s", row.asDict())
+    return _written(clean.clean_mixes(df, remove_outliers).select(*df.columns), "cleaned-tests", out_path)
+
+
+def _written(df: DataFrame, name: str, to: Optional[str]) -> DataFrame:
+    path = to or scratch_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def iqr_clip_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,11 +151,10 @@ def engineered(df: DataFrame, order_col: str = "test_id") -> DataFrame:
     return features.derive_features(clipped)
 
 
-def engineer_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The engineered training table built from typed lab tests."""
-    return engineered(mix_tests(spark, data_dir)).select(
-        "test_id", "Source", *profile.BASE, profile.LABEL, *profile.DERIVED
-    )
+def engineer_features_job(spark: SparkSession, data_dir: str, out_path: Optional[str] = None) -> DataFrame:
+    """The engineered training table built from typed lab tests; written and read back."""
+    table = engineered(mix_tests(spark, data_dir)).select("test_id", "Source", *profile.BASE, profile.LABEL, *profile.DERIVED)
+    return _written(table, "engineered-tests", out_path)
 
 
 def describe_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:

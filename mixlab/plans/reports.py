@@ -1,8 +1,11 @@
 """Jobs over tables extracted from PDF lab reports (``sheet_cells``)."""
 
+from typing import Optional
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mixlab.operators import reports
+from mixlab.session import scratch_path
 from mixlab.sources.tables import landed_files, sheet_cells
 
 
@@ -27,6 +30,9 @@ def stack_fragments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.stack_fragments(kept)
 
 
-def extract_pdf_mixes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Named text rows of every accepted report, ready to harmonise."""
-    return reports.extract_pdf_mixes(sheet_cells(spark, data_dir), landed_files(spark, data_dir))
+def extract_pdf_mixes_job(spark: SparkSession, data_dir: str, out_path: Optional[str] = None) -> DataFrame:
+    """Named text rows of every accepted report, ready to harmonise; written with a folder per report and read back."""
+    rows = reports.extract_pdf_mixes(sheet_cells(spark, data_dir), landed_files(spark, data_dir))
+    path = out_path or scratch_path(spark, "reports")
+    rows.repartition("doc").write.mode("overwrite").partitionBy("doc").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -21,8 +21,9 @@ BODY_SCHEMA = "struct<samples: array<struct<" + ", ".join(f"{c}: string" for c i
 
 def parse_bodies(requests: DataFrame) -> DataFrame:
     """Add ``__samples`` (NULL when the body is unreadable); repeated deliveries are not removed here."""
-    doc = F.from_json("body", BODY_SCHEMA)
-    samples = doc["samples"]
+    # In brackets, text after the object spoils the list instead of being passed over.
+    docs = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<{BODY_SCHEMA}>")
+    samples = F.when(F.size(docs) == 1, docs[0]["samples"])
     readable = samples.isNotNull() & F.forall(samples, lambda s: s.isNotNull())
     return requests.withColumn("__samples", F.when(readable, samples))
 

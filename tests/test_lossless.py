@@ -5,7 +5,8 @@ import pytest
 
 from mixlab import profile
 from mixlab.operators import models, stats
-from mixlab.sources.csv import read_sheets
+from mixlab.sources.csv import read_sheets, write_scored_csv
+from mixlab.sources.requests import scan_json_samples
 
 
 @pytest.mark.parametrize("sep", [",", None])
@@ -32,3 +33,20 @@ def test_ridge_matches_the_closed_form_on_few_rows(spark):
     z = (x - x.mean(0)) / x.std(0)
     want = y.mean() + z @ np.linalg.solve(z.T @ z + 2.0 * np.eye(z.shape[1]), z.T @ (y - y.mean()))
     assert got == pytest.approx(want.tolist(), rel=1e-4)
+
+
+def test_exported_text_keeps_its_padding(spark, tmp_path):
+    rows = spark.createDataFrame([(" pad ", ["a", "b"]), ("x", [])], "name string, warnings array<string>")
+    assert tuple(write_scored_csv(rows, str(tmp_path / "out")).first())[1] == 2
+    back = spark.read.option("header", True).csv(str(tmp_path / "out")).fillna("").collect()
+    assert sorted(map(tuple, back)) == [(" pad ", "a | b"), ("x", "")]
+
+
+def test_text_after_a_body_makes_it_unreadable(spark):
+    """Made-up request bodies; only the first two are one JSON object each."""
+    sample = '{"samples": [{"Cement": 540, "Water": 1.5e2}]}'
+    bodies = [sample, f" {sample}\n", f"{sample} trailing", f"{sample}, {sample}", sample[:-1], f"[{sample}]", "", None]
+    requests = spark.createDataFrame([(i, "/predict", None, b) for i, b in enumerate(bodies)], "request_id long, endpoint string, received_at timestamp, body string")
+    samples, bad = scan_json_samples(requests)
+    assert sorted((r.request_id, r.Cement, r.Water) for r in samples.collect()) == [(0, 540.0, 150.0), (1, 540.0, 150.0)]
+    assert bad.count() == len(bodies) - 2
