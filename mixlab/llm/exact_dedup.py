@@ -1,14 +1,16 @@
 """Exact duplicates through an extendible-hash index in the shared folder.
 
-Two texts are equal when they are identical without white space. A document's
-key is the start of the digest of its remaining bytes. The index is a table of
-buckets, each for the keys with one prefix. Its directory starts as one entry and
-doubles until no bucket holds more distinct texts than ``bucket_texts``. A bucket
-belongs to one task, which chains texts whose keys collide and compares their
-bytes.
-
-Copies are folded before anything is dealt out by key: counts and the row to keep
-are partial aggregates, and a task sends each text that it meets in a batch once.
+Two texts are equal when they are identical without white space. A text's key is
+the start of the digest of its remaining bytes. The index is a table of buckets, each
+for the keys with one prefix. Its directory starts as one entry and doubles until no
+bucket holds more keys than ``bucket_texts``, or until it has ``2 ** MOST_BITS`` entries;
+buckets of a larger corpus grow instead. A bucket belongs to one task, which chains
+texts whose keys collide and compares their bytes. Two documents are copies when the
+index has their texts in the same place: bucket, key and position in the key's chain.
+
+A task that reads documents hands on each of its texts once, however many copies it
+meets. Counts and the row to keep are added up per such text first, and the result goes back
+the same way, so the rows of a large group stay spread over the tasks that read them.
 
 Null texts count as empty, and all texts without a visible character are equal.
 Repeated rows are copies of each other; where all else ties, any of them stays.
@@ -20,6 +22,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,38 +31,56 @@ from mixlab.llm.tables import stored
 
 WHITE_SPACE = b" \t\n\v\f\r"
 KEY_BYTES = 8
-INDEX = "bucket int, key binary, chain int, text_sha256 string"
+MOST_BITS = 18
+#: Texts that a task remembers to have handed on; beyond these it starts anew.
+REMEMBERED = 200_000
+TEXTS = "row long, doc_id long, n_chars long, first long, prefix int, key binary, body binary"
+PLACE = ["bucket", "key", "chain"]
 
 
 def squeezed(text: str) -> bytes:
     return text.encode("utf-8", "surrogatepass").translate(None, WHITE_SPACE)
 
 
-def digests(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Each document's id, length in code points and digest of its text without white space."""
+def keyed_texts(docs: DataFrame, id_col: str, text_col: str, key_bytes: int) -> DataFrame:
+    """Every row with a number, and the number of the first row in its task that has the same text.
+
+    Only that first row carries the text's key, its leading ``MOST_BITS`` bits and its bytes.
+    """
 
     def step(batches: Iterator[list[list]]) -> Iterator[list[tuple]]:
+        row = TaskContext.get().partitionId() << 33
+        seen: dict[bytes, int] = {}
         for ids, texts in batches:
-            yield [(i, len(t), hashlib.sha256(squeezed(t)).hexdigest()) for i, t in zip(ids, texts)]
+            out = []
+            for doc_id, text in zip(ids, texts):
+                body = squeezed(text)
+                digest = hashlib.sha256(body).digest()
+                first = seen.setdefault(digest, row)
+                prefix = int.from_bytes(digest[:4], "big") >> (32 - MOST_BITS)
+                out.append((row, doc_id, len(text), first, *((prefix, digest[:key_bytes], body) if first == row else (None, None, None))))
+                row += 1
+            if len(seen) > REMEMBERED:
+                seen.clear()
+            yield out
 
-    named = docs.select(F.col(id_col).cast("long"), F.coalesce(text_col, F.lit("")))
-    return map_rows(named, step, "doc_id long, n_chars long, text_sha256 string")
+    return map_rows(docs.select(F.col(id_col).cast("long"), F.coalesce(text_col, F.lit(""))), step, TEXTS)
 
 
-def grow_directory(texts_by_prefix: dict[int, int], prefix_bits: int, bucket_texts: int) -> list[int]:
+def grow_directory(keys_by_prefix: dict[int, int], prefix_bits: int, bucket_texts: int) -> list[int]:
     """The bucket of every prefix of the final depth.
 
     Starts with one entry and doubles while an overfull bucket can be split;
     buckets that need no split keep a shorter prefix and fill several entries.
     """
     depth, directory = 0, [0]
-    sums = {0: sum(texts_by_prefix.values())}
+    sums = {0: sum(keys_by_prefix.values())}
     buckets = 1
     while depth < prefix_bits and any(n > bucket_texts for n in sums.values()):
         depth += 1
         directory = [b for b in directory for _ in (0, 1)]
         halves = [0] * len(directory)
-        for prefix, n in texts_by_prefix.items():
+        for prefix, n in keys_by_prefix.items():
             halves[prefix >> (prefix_bits - depth)] += n
         for right in range(1, len(directory), 2):
             old = directory[right]
@@ -70,35 +91,30 @@ def grow_directory(texts_by_prefix: dict[int, int], prefix_bits: int, bucket_tex
     return directory
 
 
-def build_index(docs: DataFrame, directory: list[int], text_col: str, key_bytes: int = KEY_BYTES) -> DataFrame:
-    """The index table: each distinct text's bucket, key, place in the key's chain, and digest."""
+def build_index(texts: DataFrame, bucket_texts: int) -> DataFrame:
+    """The index table: for every text handed on (``first``) its bucket, key, position in the key's chain, and digest."""
+    keys = texts.select("prefix", "key").distinct().groupBy("prefix").count()
+    directory = grow_directory(dict(keys.toLocalIterator()), MOST_BITS, bucket_texts)
     depth = (len(directory) - 1).bit_length()
-
-    def send(batches: Iterator[list[list]]) -> Iterator[list[tuple]]:
-        for (texts,) in batches:
-            rows = {}
-            for text in texts:
-                body = squeezed(text)
-                digest = hashlib.sha256(body).digest()
-                if digest not in rows:
-                    bucket = directory[int.from_bytes(digest[:8], "big") >> (64 - depth)]
-                    rows[digest] = (bucket, digest[:key_bytes], body)
-            yield list(rows.values())
+    entries = texts.sparkSession.createDataFrame(list(enumerate(directory)), "entry int, bucket int")
 
     def own(batches: Iterator[list[list]]) -> Iterator[list[tuple]]:
-        current, chain = None, []
+        current, chain = None, {}
         for batch in batches:
             out = []
-            for bucket, key, body in zip(*batch):
+            for first, bucket, key, body in zip(*batch):
                 if (bucket, key) != current:
-                    current, chain = (bucket, key), []
-                if body not in chain:
-                    out.append((bucket, key, len(chain), hashlib.sha256(body).hexdigest()))
-                    chain.append(body)
+                    current, chain = (bucket, key), {}
+                # Bytes are compared where their hashes agree.
+                place = chain.setdefault(body, len(chain))
+                out.append((first, bucket, key, place, hashlib.sha256(body).hexdigest()))
             yield out
 
-    sent = map_rows(docs.select(F.coalesce(text_col, F.lit(""))), send, "bucket int, key binary, body binary")
-    return map_rows(sent.repartition("bucket").sortWithinPartitions("bucket", "key"), own, INDEX)
+    entry = F.shiftright("prefix", MOST_BITS - depth)
+    # At most 2 ** MOST_BITS pairs of numbers.
+    dealt = texts.withColumn("entry", entry).join(F.broadcast(entries), "entry").select("first", "bucket", "key", "body")
+    owned = dealt.repartition("bucket").sortWithinPartitions("bucket", "key")
+    return map_rows(owned, own, "first long, bucket int, key binary, chain int, text_sha256 string")
 
 
 def exact_duplicates(
@@ -108,20 +124,14 @@ def exact_duplicates(
 
     Of equal texts the longest original stays, then the smallest id.
     """
-    rows = stored(digests(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id()), "digests")
-    groups = rows.groupBy("text_sha256").agg(
-        F.count("*").alias("group_size"), F.max(F.struct("n_chars", -F.col("doc_id"), "row")).alias("best")
-    )
-    # Prefixes enough for buckets of the wanted size, and some for uneven ones.
-    prefix_bits = min(48, max(4, (rows.count() // bucket_texts).bit_length() + 2))
-    hex_digits = -(-prefix_bits // 4)
-    prefix = F.shiftright(F.conv(F.substring("text_sha256", 1, hex_digits), 16, 10).cast("long"), 4 * hex_digits - prefix_bits)
-    texts_by_prefix = dict(groups.groupBy(prefix).count().toLocalIterator())
-    directory = grow_directory(texts_by_prefix, prefix_bits, bucket_texts)
-    index = stored(build_index(docs, directory, text_col, key_bytes), "exact-index")
-    kept = groups.join(index, "text_sha256").select(
-        "text_sha256", "group_size", (-F.col("best")["col2"]).alias("keep_id"), F.col("best")["row"].alias("keep_row"), "bucket", F.hex("key").alias("key"), "chain"
+    texts = stored(keyed_texts(docs, id_col, text_col, key_bytes), "keyed-texts")
+    index = stored(build_index(texts.filter("body IS NOT NULL").select("first", "prefix", "key", "body"), bucket_texts), "exact-index")
+    rows = texts.select("row", "doc_id", "n_chars", "first")
+    met = rows.groupBy("first").agg(F.count("*").alias("n"), F.max(F.struct("n_chars", -F.col("doc_id"), "row")).alias("best"))
+    groups = met.join(index, "first").groupBy(*PLACE).agg(F.sum("n").alias("group_size"), F.max("best").alias("best"))
+    found = index.join(groups, PLACE).select(
+        "first", "group_size", (-F.col("best")["col2"]).alias("keep_id"), F.col("best")["row"].alias("keep_row"), "text_sha256", "bucket", F.hex("key").alias("key"), "chain"
     )
-    return rows.join(kept, "text_sha256").select(
+    return rows.join(found, "first").select(
         "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), "text_sha256", "bucket", "key", "chain"
     )

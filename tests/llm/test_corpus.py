@@ -97,6 +97,15 @@ def test_exact_copies_match_brute_force(odd, empty, key_bytes):
     assert only(odd, exact_dedup.exact_duplicates(odd)).count() == len(groups)
 
 
+def test_a_task_hands_on_each_text_once(spark):
+    docs = spark.range(0, 5000, 1, 4).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'a copy', CONCAT('text ', id)) AS text")
+    texts = exact_dedup.keyed_texts(docs, "doc_id", "text", 8)
+    assert texts.filter("body = X'61636F7079'").count() == 4
+    index = exact_dedup.build_index(texts.filter("body IS NOT NULL"), 100)
+    places = index.groupBy("bucket", "key", "chain").count().collect()
+    assert sorted(r["count"] for r in places)[-2:] == [1, 4] and len({r.bucket for r in places}) > 30
+
+
 def test_directory_doubles_until_buckets_fit():
     counts = {p: 10 if p < 2 else 1 for p in range(16)}
     directory = exact_dedup.grow_directory(counts, 4, 10)
