@@ -10,9 +10,11 @@ decide where the estimate leaves a chance. Documents that are linked already, di
 or through others, are not compared again.
 
 Documents with equal sets are compared as one. A bucket of more than ``block`` sets is
-split: one set joins all its blocks, and in a second pass those that the first pass left
-outside the bucket's largest component meet all others, two blocks at a time, so that no
-link is lost. Where most sets of a large bucket are unlike, that pass grows with its square.
+split, and one set joins all its blocks. Where that leaves several components, a second pass
+finds the links between them by rare runs: of two similar sets, the larger has one of the
+smaller's ninth of rarest runs among its own rarest fifth. Texts that only have a template in
+common, however many, thus don't meet again. Sets that do share such a run meet two blocks at a
+time; no link is lost.
 
 Documents with fewer words than a run has count as one run; null, empty and blank texts
 have none, and are linked with nothing. Of each component the smallest id stays, nulls
@@ -43,6 +45,8 @@ MARGIN = 0.18
 ACCIDENT = 0.16992
 TEXTS_AT_ONCE = 256
 SHINGLES_AT_ONCE = 512
+#: Runs are counted by the rest of their hash. Runs that fall together only seem less rare.
+SLOTS = 1 << 18
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -189,26 +193,80 @@ def in_blocks(members: DataFrame) -> DataFrame:
 
 
 def in_pairs_of_blocks(labelled: DataFrame, block: int) -> DataFrame:
-    """Members (bucket, node, root) dealt so that each one outside its bucket's largest component meets all others.
+    """Members (bucket, node, root, few) dealt so that all pairs meet that may have a new link.
 
-    Both those outside and those inside are split into blocks, and two blocks meet at a time.
+    Such a pair has different roots and a member with ``few``. It is enough that either those members
+    or those outside the bucket's largest component meet all others, whichever are fewer.
+    Both they and the others are split into blocks, and two blocks meet at a time.
     """
-    sizes = labelled.groupBy("bucket", "root").count().groupBy("bucket").agg(
-        F.max(F.struct("count", "root")).alias("largest"), F.sum("count").alias("n")
+    sizes = labelled.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.count_if("few").alias("few")).groupBy("bucket").agg(
+        F.max(F.struct("n", "root")).alias("largest"), F.sum("n").alias("n"), F.sum("few").alias("n_few")
     )
-    inside = F.col("largest")["count"]
-    sizes = sizes.filter(F.col("n") > inside).select(
-        "bucket", F.col("largest")["root"].alias("largest"),
-        F.ceil((F.col("n") - inside) / block).alias("outer"), F.ceil(inside / block).alias("inner"),
+    outside = F.col("n") - F.col("largest")["n"]
+    leading = F.least(outside, "n_few")
+    sizes = sizes.filter(leading > 0).select(
+        "bucket", F.col("largest")["root"].alias("largest"), (F.col("n_few") < outside).alias("by_few"),
+        F.ceil(leading / block).alias("outer"), F.ceil((F.col("n") - leading) / block).alias("inner"),
     )
-    outside, place = F.col("root") != F.col("largest"), F.xxhash64("node")
-    own = F.when(outside, F.pmod(place, "outer")).otherwise(F.col("outer") + F.pmod(place, "inner"))
-    number = F.col("outer") + F.when(outside, F.col("inner")).otherwise(0)
+    leads, place = F.when(F.col("by_few"), F.col("few")).otherwise(F.col("root") != F.col("largest")), F.xxhash64("node")
+    own = F.when(leads, F.pmod(place, "outer")).otherwise(F.col("outer") + F.pmod(place, "inner"))
+    number = F.col("outer") + F.when(leads, F.col("inner")).otherwise(0)
     met = labelled.join(sizes, "bucket").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), number - 1)))
     pair = F.least("own", "other") * (F.col("outer") + F.col("inner")) + F.greatest("own", "other")
     return met.filter("own <> other").select("bucket", "node", "root", pair.alias("block"))
 
 
+def sets_by_slot(texts: DataFrame, words_in_run: int) -> np.ndarray:
+    """How often the runs of each slot occur in the sets of ``texts`` (text)."""
+
+    def step(batches: Iterator[list[list]]) -> Iterator[list[tuple]]:
+        counts = np.zeros(SLOTS, np.int64)
+        for (texts,) in batches:
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                runs = np.concatenate(shingle_sets(texts[at : at + TEXTS_AT_ONCE], words_in_run))
+                counts += np.bincount((runs % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+        used = np.flatnonzero(counts)
+        yield list(zip(used.tolist(), counts[used].tolist()))
+
+    counted = map_rows(texts, step, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(SLOTS, np.int64)
+    counts[counted["slot"]] = counted["n"]
+    return counts
+
+
+def rarest_runs(texts: DataFrame, words_in_run: int, percent: int) -> DataFrame:
+    """Each node of ``texts`` (node, text) with its rarest runs, the rarest first.
+
+    They are so many that similar sets share one, which is among the first ``few`` of the smaller set.
+    """
+    counts = sets_by_slot(texts.select("text"), words_in_run)
+
+    def step(batches: Iterator[list[list]]) -> Iterator[list[tuple]]:
+        for nodes, texts in batches:
+            for at in range(0, len(nodes), TEXTS_AT_ONCE):
+                out = []
+                for node, runs in zip(nodes[at:], shingle_sets(texts[at : at + TEXTS_AT_ONCE], words_in_run)):
+                    # All sets order their runs alike, by count and then by hash.
+                    order = np.argsort(counts[(runs % np.uint64(SLOTS)).astype(np.int64)], kind="stable")
+                    # What a set has in common with any similar one, and with one that is no smaller.
+                    any_size, larger = -(-percent * len(runs) // 100), -(-2 * percent * len(runs) // (100 + percent))
+                    out.append((node, len(runs) - larger + 1, runs[order[: len(runs) - any_size + 1]].view(np.int64).tolist()))
+                yield out
+
+    return map_rows(texts, step, "node long, few int, runs array<long>")
+
+
+def sharing_rare_runs(rarest: DataFrame) -> DataFrame:
+    """Nodes (bucket, node, few) that share a run which is among the first few of one of them."""
+    members = rarest.select("node", F.col("few").alias("first_few"), F.posexplode("runs").alias("place", "bucket"))
+    members = members.select("bucket", "node", (F.col("place") < F.col("first_few")).alias("few"))
+    buckets = members.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("node", "few")).alias("members"), F.min("node").alias("first"), F.max("few").alias("any_few")
+    )
+    one_each = buckets.filter("n > 1 AND any_few").groupBy("n", "members", "first").agg(F.min("bucket").alias("bucket"))
+    return members.join(one_each.select("bucket"), "bucket")
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words_in_run: int = 5, percent: int = 80, block: int = 2000
 ) -> DataFrame:
@@ -224,17 +282,20 @@ def near_duplicates(
     sets = stored(sets.select("digest", "first.*"), "sets")
     members = stored(shared_buckets(rows.join(sets.select("row"), "row", "left_semi").select("node", "bands"), block), "members")
 
-    def confirm(dealt: DataFrame, root: Column) -> DataFrame:
-        texts = dealt.join(named.select("node", "text"), "node")
-        return confirmed(texts.select("bucket", "block", "node", root, "text"), words_in_run, percent)
+    def confirm(dealt: DataFrame, texts: DataFrame, root: Column) -> DataFrame:
+        return confirmed(dealt.join(texts, "node").select("bucket", "block", "node", root, "text"), words_in_run, percent)
 
-    links = stored(confirm(in_blocks(members), F.col("node").alias("root")), "near-links")
+    links = stored(confirm(in_blocks(members), named.select("node", "text"), F.col("node").alias("root")), "near-links")
     roots = stored(components(links), "roots")
     split = members.filter("blocks > 1")
     if not split.isEmpty():
         labelled = split.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        again = in_pairs_of_blocks(labelled, block)
-        roots = stored(components(links.union(confirm(again, F.col("root")))), "roots")
+        several = labelled.groupBy("bucket").agg(F.min("root").alias("one"), F.max("root").alias("other")).filter("one <> other")
+        apart = stored(labelled.join(several, "bucket", "left_semi").select("node", "root").distinct(), "apart")
+        texts = stored(named.select("node", "text").join(apart, "node", "left_semi").dropDuplicates(["node"]), "texts-apart")
+        rare = stored(sharing_rare_runs(stored(rarest_runs(texts, words_in_run, percent), "rarest-runs")), "sharing-rare-runs")
+        again = in_pairs_of_blocks(rare.join(apart, "node"), block)
+        roots = stored(components(links.union(confirm(again, texts, F.col("root")))), "roots")
     placed = (
         rows.select("row", "doc_id", "n_shingles", "digest")
         .join(sets.select("digest", "node"), "digest", "left")

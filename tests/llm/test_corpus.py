@@ -132,13 +132,25 @@ def test_near_copies_match_brute_force(spark, odd, empty, block):
     assert [got[i].component_id for i in range(len(sets))] == root
     assert [got[i].n_shingles for i in range(len(sets))] == [len(s) for s in sets]
     few = near_dedup.near_duplicates(odd).collect()
-    assert {r.doc_id: r.component_id for r in few if r.doc_id in (0, 1, 2, 4, 6)} == {0: 0, 1: 1, 2: 2, 4: 4, 6: 5} or any(r.doc_id == 4 and r.component_id == 3 for r in few)
+    assert {r.doc_id: r.component_id for r in few if r.doc_id in (0, 1, 2, 4, 6)} == {0: 0, 1: 1, 2: 2, 4: 3, 6: 5}
     assert sum(r.kept for r in few if r.component_id == 7) == 1
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_texts_that_share_a_template_do_not_meet_again(spark):
+    """Any two share 70 percent of their words' pairs; one in fifty has a copy that shares more."""
+    template = " ".join(f"t{i}" for i in range(100))
+    texts = [f"{template} " + " ".join(f"own{i}x{k}" for k in range(21)) for i in range(1000)]
+    texts += [t + " more" for t in texts[::50]]
+    docs = table(spark, texts)
+    rare = near_dedup.rarest_runs(docs.select(F.col("doc_id").alias("node"), "text"), 2, 80)
+    assert near_dedup.sharing_rare_runs(rare).groupBy("bucket").count().agg(F.max("count")).first()[0] == 2
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs, words_in_run=2, block=100).collect()}
+    assert got == {i: i if i < 1000 else (i - 1000) * 50 for i in range(len(texts))}
+
+
 def test_unlike_sets_of_a_bucket_meet_two_blocks_at_a_time(spark):
-    members = spark.range(400).selectExpr("7L AS bucket", "id AS node", "IF(id < 90, 0L, id) AS root")
+    members = spark.range(400).selectExpr("7L AS bucket", "id AS node", "IF(id < 90, 0L, id) AS root", "id % 100 > 0 AS few")
     tasks = {}
     for r in near_dedup.in_pairs_of_blocks(members, 50).collect():
         tasks.setdefault(r.block, set()).add(r.node)
@@ -146,6 +158,8 @@ def test_unlike_sets_of_a_bucket_meet_two_blocks_at_a_time(spark):
     met = {(a, b) for nodes in tasks.values() for a in nodes for b in nodes}
     assert all((a, b) in met for a in range(90, 400) for b in range(400))
     assert near_dedup.in_pairs_of_blocks(members.filter("node < 90"), 50).count() == 0
+    met = near_dedup.in_pairs_of_blocks(members.withColumn("few", F.col("node") == 7), 50).groupBy("block").agg(F.collect_set("node").alias("nodes")).collect()
+    assert all(7 in r.nodes for r in met) and {n for r in met for n in r.nodes} == set(range(400))
 
 
 def test_accidental_agreement_of_registers_is_corrected():
