@@ -1,31 +1,36 @@
 """Scoring request bodies: JSON in, one row per sample out, and back.
 
-Bodies are parsed with ``from_json`` against a fixed schema whose fields are
-read as text and then parsed as numbers, so integers, decimals and exponent
-forms all load and anything else (strings, booleans, objects) becomes NULL.
+Bodies are parsed with ``from_json`` against a fixed schema, once as text to see
+which fields are there, and once as numbers: integers, decimals and exponent forms
+all load, and anything else (strings, quoted numbers, booleans, objects) becomes NULL.
 Field names match exactly, case included. A body that is not an object with
 a ``samples`` list of objects is unreadable and goes to quarantine.
 """
 
 from typing import Tuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mixlab import profile
-from mixlab.functions.numeric import parse_number
 
 SAMPLE_FIELDS = profile.BASE + ["true_strength"]
-BODY_SCHEMA = "struct<samples: array<struct<" + ", ".join(f"{c}: string" for c in SAMPLE_FIELDS) + ">>>"
+
+
+def _bodies(field_type: str) -> Column:
+    """The body with its samples' fields as ``field_type``, in a list."""
+    fields = ", ".join(f"{c}: {field_type}" for c in SAMPLE_FIELDS)
+    # In brackets, text after the object spoils the list instead of being passed over.
+    listed = F.concat(F.lit("["), "body", F.lit("]"))
+    return F.from_json(listed, f"array<struct<samples: array<struct<{fields}>>>>", {"allowNonNumericNumbers": "false"})
 
 
 def parse_bodies(requests: DataFrame) -> DataFrame:
     """Add ``__samples`` (NULL when the body is unreadable); repeated deliveries are not removed here."""
-    # In brackets, text after the object spoils the list instead of being passed over.
-    docs = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<{BODY_SCHEMA}>")
+    docs = _bodies("string")
     samples = F.when(F.size(docs) == 1, docs[0]["samples"])
     readable = samples.isNotNull() & F.forall(samples, lambda s: s.isNotNull())
-    return requests.withColumn("__samples", F.when(readable, samples))
+    return requests.withColumn("__samples", F.when(readable, F.arrays_zip(samples.alias("text"), _bodies("double")[0]["samples"].alias("number"))))
 
 
 def unreadable(parsed: DataFrame) -> DataFrame:
@@ -40,11 +45,11 @@ def explode_samples(parsed: DataFrame, keep=("request_id", "endpoint")) -> DataF
     rows = parsed.filter(F.col("__samples").isNotNull()).select(
         *keep, F.posexplode("__samples").alias("sample_no", "s")
     )
-    present = F.array_compact(F.array(*[F.when(F.col("s")[c].isNotNull(), F.lit(c)) for c in profile.BASE]))
+    present = F.array_compact(F.array(*[F.when(F.col("s")["text"][c].isNotNull(), F.lit(c)) for c in profile.BASE]))
     return rows.select(
         *keep,
         F.col("sample_no").cast("int"),
-        *[parse_number(F.col("s")[c]).alias(c) for c in SAMPLE_FIELDS],
+        *[F.col("s")["number"][c].alias(c) for c in SAMPLE_FIELDS],
         present.alias("present"),
     )
 

@@ -19,6 +19,15 @@ def test_wide_sheets_and_blank_headers(spark, tmp_path, sep):
     assert got[2, 1] == {"a": "1", "b": "3"} and got[2, 2] == {"a": "4", "b": None}
 
 
+@pytest.mark.parametrize("sep", [";", None])
+def test_columns_behind_many_blank_ones_are_kept(spark, tmp_path, sep):
+    gap = ";" * 100
+    (tmp_path / "1.csv").write_text(f'a;"two\nlines, ""b"", c"{gap}last\n1;2{gap}3\n', encoding="utf-8-sig")
+    (tmp_path / "2.csv").write_text("x\n5\n")
+    got = {r.file_id: r.fields for r in read_sheets(spark, str(tmp_path), sep).collect()}
+    assert got == {1: {"a": "1", 'two\nlines, "b", c': "2", "last": "3"}, 2: {"x": "5"}}
+
+
 def test_column_constant_over_the_shared_rows_has_no_correlation(spark):
     rows = [(0.1 + 0.2, float(i)) for i in range(9)] + [(7.0, None)]
     got = {(r.col_a, r.col_b): r.r for r in stats.correlation_matrix(spark.createDataFrame(rows, "a double, b double"), ["a", "b"]).collect()}
@@ -42,6 +51,15 @@ def test_exported_text_keeps_its_padding(spark, tmp_path):
     assert sorted(map(tuple, back)) == [(" pad ", "a | b"), ("x", "")]
 
 
+def test_only_numbers_are_read_as_numbers(spark):
+    """A made-up request body."""
+    body = '{"samples": [{"Cement": "540", "Water": 150, "Age": "NaN"}, {"Cement": {"x": 1}, "Water": true, "Age": 2.8e1}]}'
+    requests = spark.createDataFrame([(1, "/predict", None, body)], "request_id long, endpoint string, received_at timestamp, body string")
+    rows = scan_json_samples(requests)[0].orderBy("sample_no").collect()
+    assert [(r.Cement, r.Water, r.Age) for r in rows] == [(None, 150.0, None), (None, None, 28.0)]
+    assert [r.present for r in rows] == [["Cement", "Water", "Age"]] * 2
+
+
 def test_text_after_a_body_makes_it_unreadable(spark):
     """Made-up request bodies; only the first two are one JSON object each."""
     sample = '{"samples": [{"Cement": 540, "Water": 1.5e2}]}'
