@@ -45,6 +45,8 @@ MARGIN = 0.18
 ACCIDENT = 0.16992
 TEXTS_AT_ONCE = 256
 SHINGLES_AT_ONCE = 512
+#: The blocks of a split bucket are so many times smaller, since all their sets may be unlike; the second pass finds what they miss.
+SMALLER = 10
 #: Runs are counted by the rest of their hash. Runs that fall together only seem less rare.
 SLOTS = 1 << 18
 
@@ -181,7 +183,7 @@ def shared_buckets(nodes: DataFrame, block: int) -> DataFrame:
         F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"), F.min("node").alias("first")
     )
     one_each = buckets.filter("n > 1").groupBy("n", "members", "first").agg(F.min("bucket").alias("bucket"))
-    blocks = F.ceil(F.col("n") / block).cast("int")
+    blocks = F.when(F.col("n") > block, F.ceil(F.col("n") * SMALLER / block)).otherwise(1).cast("int")
     return members.join(one_each, "bucket").select("bucket", "node", "first", blocks.alias("blocks"))
 
 
