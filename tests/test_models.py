@@ -7,7 +7,7 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from mixlab import profile
-from mixlab.operators import models, scoring
+from mixlab.operators import models, scoring, trees
 from mixlab.plans.lab_tests import engineered
 from mixlab.sources.tables import mix_tests
 
@@ -148,3 +148,23 @@ def test_error_by_source_hand_case(spark):
     got = {r.Source: r for r in scoring.error_by_source(df).collect()}
     assert got["a"].n == 2 and got["a"].rmse == pytest.approx(2.0) and got["a"].mae == pytest.approx(2.0)
     assert got["a"].bias == pytest.approx(0.0) and got["b"].rmse == 0.0
+
+
+def test_few_rows_boost_in_few_tasks(spark):
+    rows = spark.range(40).selectExpr("id AS test_id", "CAST(id AS double) AS x", "CAST(id AS double) AS y", "CAST(id % 2 AS int) AS fold")
+    dealt = {least: trees.code_rows(rows, ["x"], "y", [0, 1], parts=4, least=least).rows.rdd.getNumPartitions() for least in (1, 20, 1000)}
+    assert dealt == {1: 4, 20: 2, 1000: 1}
+
+
+def test_residual_sums_follow_each_model_through_its_tree():
+    # Two models over two features: the first leaves out fold 0; a missing value counts as its model's median.
+    codes = np.array([[1, 5], [3, trees.MISSING], [trees.MISSING, 7], [4, 2]], np.uint8)
+    fold, residual = np.array([0, 1, 1, 1], np.int8), np.array([[1, 2, 4, 8], [10, 20, 40, 80]], np.int32)
+    step = trees.Step(np.array([[0, 1, 1], [1, 0, 0]]), np.array([[3, 9, 9], [4, 9, 9]]), np.zeros((2, 4)), np.array([[2, 0], [0, 6]]))
+    assert step.reached(codes, 1).tolist() == [[1, 1, 1, 2], [2, 2, 2, 1]]
+    (root,) = trees.residual_sums(iter([(codes, fold, residual)]), step, 0, np.array([0, 1]))
+    assert root.shape == (2, 2, 1, 2, trees.BINS + 1)
+    assert root[0].sum(axis=(1, 3)).tolist() == [[3, 3], [1, 1]]
+    assert (root[1, 0, 0, 0, 3], root[1, 0, 0, 0, trees.MISSING], root[1, 1, 0, 1, 5]) == (2, 4, 10)
+    (left,) = trees.residual_sums(iter([(codes, fold, residual)]), step, 1, np.array([0, -1]))
+    assert left[1].sum(axis=(1, 3)).tolist() == [[6, 6], [80, 80]]
