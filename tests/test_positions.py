@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from mixlab.operators import quantiles
 from mixlab.operators.numbering import number_rows
 from mixlab.operators.quantiles import exact_quantiles
 
@@ -21,6 +22,16 @@ def test_quantiles_equal_numpy(spark, most):
     assert got["none"] == [None] * 5
 
 
+@pytest.mark.parametrize("most", [5, 1 << 17])
+def test_quantiles_gather_no_column_in_one_buffer(spark, monkeypatch, most):
+    for name in ("percentile", "percentile_approx", "collect_list"):
+        monkeypatch.delattr(quantiles.F, name)
+    values = [-1e300, -2.5, -0.0, 5e-324, 1e-310, 0.1, 0.30000000000000004, 0.3, 7.0, float("inf")]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    shares = [i / 9 for i in range(10)]
+    assert exact_quantiles(df, ["v"], shares, most)["v"] == pytest.approx(sorted(values), rel=1e-12)
+
+
 def test_row_numbers_follow_the_order_without_gaps(spark):
     rng = np.random.default_rng(5)
     keys = [(f"lab{i % 3}", int(f), int(n)) for i, (f, n) in enumerate(rng.integers(0, 1 << 40, (2000, 2)))]
