@@ -27,10 +27,15 @@ def _bodies(field_type: str) -> Column:
 
 def parse_bodies(requests: DataFrame) -> DataFrame:
     """Add ``__samples`` (NULL when the body is unreadable); repeated deliveries are not removed here."""
-    docs = _bodies("string")
-    samples = F.when(F.size(docs) == 1, docs[0]["samples"])
-    readable = samples.isNotNull() & F.forall(samples, lambda s: s.isNotNull())
-    return requests.withColumn("__samples", F.when(readable, F.arrays_zip(samples.alias("text"), _bodies("double")[0]["samples"].alias("number"))))
+    # Bound to a name inside transform, each parsed form is made once, however often it is used.
+    forms = F.array(F.struct(_bodies("string").alias("text"), _bodies("double").alias("number")))
+    return requests.withColumn("__samples", F.transform(forms, _readable_samples)[0])
+
+
+def _readable_samples(forms: Column) -> Column:
+    samples = forms["text"][0]["samples"]
+    readable = (F.size(forms["text"]) == 1) & F.forall(samples, lambda s: s.isNotNull())
+    return F.when(readable, F.arrays_zip(samples.alias("text"), forms["number"][0]["samples"].alias("number")))
 
 
 def unreadable(parsed: DataFrame) -> DataFrame:

@@ -111,3 +111,9 @@ def test_report_header_and_fit(spark):
     fitted = reports.fit_to_header(cells).orderBy("row_seq").collect()
     assert [r.row_seq for r in fitted] == [1, 2]
     assert fitted[0].header_names[2] == "Fly Ash" and fitted[1].values == data
+
+
+def test_each_body_is_parsed_once_as_text_and_once_as_numbers(spark):
+    requests = spark.createDataFrame([(1, '{"samples": []}')], "request_id long, body string").repartition(1)
+    plan = bodies.parse_bodies(requests)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 2
