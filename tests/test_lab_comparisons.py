@@ -67,6 +67,8 @@ def test_drift_equals_the_gap_over_all_values(spark):
     twice = asked.union(asked)
     assert all(r["shift"] < 1e-12 for r in drift.input_drift(twice.drop("month"), asked).collect())
     assert all(r["shift"] is None for r in drift.input_drift(training.limit(0), asked).collect())
+    # The counts of both sides are kept, so no later step parses requests or cleans tests again.
+    assert "InMemoryRelation" in drift.input_drift(training, asked)._jdf.queryExecution().optimizedPlan().toString()
 
 
 def formula(text):
