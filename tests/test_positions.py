@@ -1,11 +1,12 @@
 """Exact quantiles and row numbers, where values or rows are many, repeated or missing."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from mixlab.operators import quantiles
 from mixlab.operators.numbering import number_rows
-from mixlab.operators.quantiles import exact_quantiles
+from mixlab.operators.quantiles import exact_quantiles, quantiles_near
 
 
 @pytest.mark.parametrize("most", [5, 1 << 17])
@@ -32,6 +33,25 @@ def test_quantiles_gather_no_column_in_one_buffer(spark, monkeypatch, most):
     assert exact_quantiles(df, ["v"], shares, most)["v"] == pytest.approx(sorted(values), rel=1e-12)
 
 
+@pytest.mark.parametrize("seen", [[0.0, 1.0], [0.4, 0.6], [5.0, 6.0], [0.5], [float("nan")]])
+def test_a_sample_never_changes_a_quantile(spark, seen):
+    values = np.random.default_rng(8).random((2, 4000)).round(3)
+    df = spark.createDataFrame([tuple(map(float, pair)) for pair in values.T], "a double, b double")
+    sample, shares = pd.DataFrame({"a": seen * 500, "b": seen * 500}), (0.25, 0.5, 0.75)
+    for columns in (["a"], ["a", "b"]):
+        got = quantiles_near(df, columns, shares, sample)
+        for c, own in zip(columns, values):
+            assert got[c] == pytest.approx(np.quantile(own, shares), rel=1e-12)
+
+
+def test_a_good_sample_finds_quartiles_in_one_pass(spark, monkeypatch):
+    df = spark.range(40_000).selectExpr("cast(id % 1000 as double) / 10 AS v")
+    sample = quantiles.value_sample(df, ["v"], 5)
+    for name in ("_held", "_narrowed"):
+        monkeypatch.delattr(quantiles, name)
+    assert quantiles_near(df, ["v"], (0.25, 0.75), sample)["v"] == pytest.approx([24.975, 74.925])
+
+
 def test_row_numbers_follow_the_order_without_gaps(spark):
     rng = np.random.default_rng(5)
     keys = [(f"lab{i % 3}", int(f), int(n)) for i, (f, n) in enumerate(rng.integers(0, 1 << 40, (2000, 2)))]
